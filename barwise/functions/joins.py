@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barwise.config import BROADCAST_ROW_LIMIT
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the frame
+    is returned unmarked, so the planner falls back to a shuffled join (and
+    adaptive execution may still broadcast it once its real size is known).
+    Use it on dimension-like inputs that are cheap to scan, such as the
+    configuration tables or a frame that was just checkpointed.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
