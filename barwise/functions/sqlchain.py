@@ -9,6 +9,11 @@ from __future__ import annotations
 
 
 def chain(*stages: tuple[str, str], final: str) -> str:
-    """``WITH name AS (sql), ... final``."""
+    """``WITH name AS (sql), ... final``; a final statement's own ``WITH`` list is merged in."""
     ctes = ",\n".join(f"{name} AS (\n{sql.strip()}\n)" for name, sql in stages)
-    return f"WITH {ctes}\n{final.strip()}"
+    body = final.strip()
+    if not ctes:
+        return body
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"

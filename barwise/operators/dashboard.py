@@ -23,7 +23,11 @@ PERCENTILES = (0.01, 0.05, 0.5, 0.95, 0.99)
 
 
 def _period_labels(anchor: Column, include_all: bool = False) -> Column:
-    """Array of the period labels the row's date falls in."""
+    """Array of period labels, NULL where the row's date falls outside the period.
+
+    Callers explode the array and drop the NULL labels; the anchor is a
+    scalar subquery, which Spark does not allow inside a lambda.
+    """
     labels = []
     for name, months in PERIOD_MONTHS.items():
         if months is None:
@@ -33,7 +37,7 @@ def _period_labels(anchor: Column, include_all: bool = False) -> Column:
         labels.append(F.when(cond, F.lit(name)))
     if include_all:
         labels.append(F.lit("ALL"))
-    return F.filter(F.array(*labels), lambda x: x.isNotNull())
+    return F.array(*labels)
 
 
 def period_slice(loaded: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def period_slice(loaded: DataFrame) -> DataFrame:
         "close",
         "daily_return",
         "volatility_30d",
-    )
+    ).where(F.col("period").isNotNull())
 
 
 def _return_stats(ret: str = "daily_return") -> list[Column]:
@@ -145,7 +149,7 @@ def kpi_summary(loaded: DataFrame) -> DataFrame:
         "close",
         "daily_return",
         "drawdown_pct",
-    )
+    ).where(F.col("period").isNotNull())
     agg = rows.groupBy("index_name", "period").agg(
         *_return_stats(), *_cagr_parts(), F.min("drawdown_pct").alias("max_drawdown_pct")
     )
@@ -383,8 +387,8 @@ FROM named_ti GROUP BY 1, 2
 
 RETURN_HISTOGRAM_SQL = """
 SELECT CAST(floor(daily_return / 0.005) AS BIGINT) AS bin,
-  CAST(floor(daily_return / 0.005) AS BIGINT) * 0.005 AS bin_start,
-  (CAST(floor(daily_return / 0.005) AS BIGINT) + 1) * 0.005 AS bin_end,
+  CAST(floor(daily_return / 0.005) AS BIGINT) * 0.005::DOUBLE AS bin_start,
+  (CAST(floor(daily_return / 0.005) AS BIGINT) + 1) * 0.005::DOUBLE AS bin_end,
   count(*) AS n
 FROM period_slice WHERE period = '5Y' AND daily_return IS NOT NULL
 GROUP BY 1
