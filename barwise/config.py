@@ -10,6 +10,12 @@ END_DATE = dt.date(2024, 12, 31)
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
 
+# Fetches at or after this instant (UTC) count as arriving after the last run.
+REVISION_AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
+# Feature rows up to this date are taken as already stored by an earlier run.
+INCREMENTAL_CUTOFF = dt.date(2023, 12, 31)
+
 # Indicator parameters.
 SMA_SHORT = 20
 SMA_LONG = 50

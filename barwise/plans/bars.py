@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwise.config import END_DATE, START_DATE
+from barwise.config import END_DATE, REVISION_AS_OF, START_DATE
 from barwise.operators import cleaning, incremental, indicators
 from barwise.sources import vendor
 from barwise.sources.csv_bars import read_bars_csv, write_bars_csv
@@ -154,3 +154,24 @@ def append_after_cutoff(
     fresh = incremental.append_features(stored, clean, cutoff)
     segment = job_path(spark, "feature_store", f"after={cutoff.isoformat()}")
     return materialize(fresh, segment)
+
+
+def revision_backfill(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.datetime = REVISION_AS_OF,
+    start: dt.date = START_DATE,
+    end: dt.date = END_DATE,
+) -> DataFrame:
+    """Recompute the features of series changed by fetches arriving at or after ``as_of``.
+
+    A series changed when a bar was added or revised (NULL against a value
+    counts); its rows from the first changed date on are recomputed over the
+    current bars and written as the replacement segment of the store.
+    """
+    inputs = Inputs.read(spark, root)
+    changed = vendor.revised_series(inputs.fetches, inputs.tickers, as_of, start, end)
+    raw = vendor.ingest_bars(inputs.fetches, inputs.tickers, start, end)
+    rows = incremental.backfill_revised(raw, changed)
+    stamp = as_of.strftime("%Y%m%dT%H%M%S")
+    return materialize(rows, job_path(spark, "feature_revisions", f"as_of={stamp}"))
