@@ -90,8 +90,22 @@ def ingest_bars(
     wanted = fetches.where(_in_range(start, end)).join(
         universe.select("ticker"), "ticker", "left_semi"
     )
+    return series_bars(latest_fetches(wanted), universe, start, end)
+
+
+def series_bars(
+    bars: DataFrame,
+    universe: DataFrame,
+    start: dt.date = START_DATE,
+    end: dt.date = END_DATE,
+) -> DataFrame:
+    """Bars of a ticker/date bar table as raw bars of the configured series in ``[start, end)``.
+
+    ``universe`` is the ``index_name, ticker`` configuration (already marked
+    for broadcast by the caller); a ticker under two names gives two series.
+    """
     return (
-        latest_fetches(wanted)
+        bars.where(_in_range(start, end))
         .join(universe, "ticker")
         .select("index_name", "date", *BAR_VALUES)
     )
