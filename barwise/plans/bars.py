@@ -48,9 +48,9 @@ def merge_bar_fetches(spark: SparkSession, root: str) -> DataFrame:
     being overwritten.
     """
     from barwise.schemas import BAR_TABLE
-    from barwise.sources.storage import VersionedTable
+    from barwise.sources.storage import VersionedTable, input_scope
 
-    table = VersionedTable(spark, job_path(spark, "bar_table"), BAR_TABLE)
+    table = VersionedTable(spark, job_path(spark, "bar_table", input_scope(root)), BAR_TABLE)
     current = table.latest_version()
     stored = table.read(current) if current is not None else None
     merged = vendor.merge_bar_fetches(read_table(spark, root, "bar_fetches"), stored)

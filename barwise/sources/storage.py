@@ -7,6 +7,8 @@ a machine-local folder: a session without a checkpoint folder is an error.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,15 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "barwise", *parts])
 
 
+def input_scope(root: str) -> str:
+    """A short stable folder name for the tables of one input folder.
+
+    Stateful tables (upserted across runs) live under it, so two input
+    folders never merge into each other's state.
+    """
+    return "in-" + hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable parquet dataset."""
     try:
