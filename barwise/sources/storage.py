@@ -113,7 +113,10 @@ def materialize(
     overwrites only the partitions ``df`` holds.  The read-back uses the
     frame's own schema, so partition values are never type-inferred.
     """
-    writer = df.write.mode("overwrite")
+    # Rows of one partition value go to one task, so each value is one file
+    # rather than one file per task that happened to hold it.
+    rows = df.repartition(partition_by) if partition_by else df
+    writer = rows.write.mode("overwrite")
     if replace == "partitions":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:

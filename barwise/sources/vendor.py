@@ -31,12 +31,13 @@ def latest_fetches(fetches: DataFrame, key: tuple[str, ...] = ("ticker", "date")
     """One row per ``key``: the values and ``fetched_at`` of its latest fetch.
 
     NaN values become NULL; a NULL in the latest fetch stays NULL.  Rows equal
-    in key and ``fetched_at`` are copies, so ties cannot disagree.
+    in key and ``fetched_at`` are copies, so ties cannot disagree.  The bar is
+    carried as one struct, so the partial aggregate ships a single ordering
+    value per key instead of one per column.
     """
-    return fetches.groupBy(*key).agg(
-        *[F.max_by(nan_to_null(c), "fetched_at").alias(c) for c in BAR_VALUES],
-        F.max("fetched_at").alias("fetched_at"),
-    )
+    bar = F.struct(*[nan_to_null(c).alias(c) for c in BAR_VALUES], F.col("fetched_at"))
+    latest = fetches.groupBy(*key).agg(F.max_by(bar, "fetched_at").alias("_bar"))
+    return latest.select(*key, *[F.col(f"_bar.{c}").alias(c) for c in (*BAR_VALUES, "fetched_at")])
 
 
 def merge_bar_fetches(fetches: DataFrame, stored: DataFrame | None = None) -> DataFrame:
