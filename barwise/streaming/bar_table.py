@@ -33,6 +33,9 @@ from barwise.sources.storage import VersionedTable, path_exists
 
 BAR_COLUMNS = [f.name for f in BAR_TABLE.fields]
 
+# Most tickers listed in one IN filter when reading part of the table.
+TICKER_LIST_LIMIT = 5_000
+
 
 class BarTable:
     """The delta log and bases of one bar table under ``root``."""
@@ -48,7 +51,9 @@ class BarTable:
 
     def write_delta(self, fetches: DataFrame, batch_id: int) -> DataFrame:
         """Write one batch of fetches as its delta (one row per key) and return it."""
-        delta = vendor.merge_bar_fetches(fetches)
+        # Sorted by ticker, so the row-group statistics let a read of some
+        # tickers skip the rest of the file.
+        delta = vendor.merge_bar_fetches(fetches).sortWithinPartitions("ticker", "date")
         path = f"{self.deltas_path}/batch_id={batch_id}"
         delta.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(BAR_TABLE).parquet(path)
@@ -70,6 +75,17 @@ class BarTable:
             return stored
         return vendor.merge_bar_fetches(deltas, stored)
 
+    def read_tickers(self, tickers: DataFrame, max_listed: int = TICKER_LIST_LIMIT) -> DataFrame:
+        """The current bars of ``tickers`` (a one-column frame of ticker symbols).
+
+        Up to ``max_listed`` tickers become an IN filter that reaches the
+        parquet scan; beyond that the table is semi-joined instead.
+        """
+        names = [r[0] for r in tickers.limit(max_listed + 1).collect()]
+        if len(names) <= max_listed:
+            return self.read().where(F.col("ticker").isin(names))
+        return self.read().join(tickers, "ticker", "left_semi")
+
     def compact(self, upto_batch: int) -> None:
         """Fold the deltas of batches up to ``upto_batch`` into a new base version."""
         version = self.base.latest_version()

@@ -57,7 +57,7 @@ class AlertTable:
         universe = bounded_broadcast(tickers.select("index_name", "ticker"))
         touched_tickers = delta.select("ticker").distinct()
         touched = universe.join(touched_tickers, "ticker", "left_semi")
-        current = self.bars.read().join(touched_tickers, "ticker", "left_semi")
+        current = self.bars.read_tickers(touched_tickers)
         raw = vendor.series_bars(current, universe, start, end)
         features = indicators.compute_features(cleaning.clean_bars(raw))
         identity = warehouse.series_identity(features, meta).select(
