@@ -14,9 +14,14 @@ from barwise.schemas import RAW_BARS
 
 
 def write_bars_csv(bars: DataFrame, path: str) -> None:
-    """Write raw bars under ``path/index_name=<name>/``, replacing earlier output."""
+    """Write raw bars under ``path/index_name=<name>/``, replacing earlier output.
+
+    Each series is gathered into one task first, so its folder holds one file.
+    """
     (
         bars.select(*RAW_BARS.fieldNames())
+        .repartition("index_name")
+        .sortWithinPartitions("index_name", "date")
         .write.mode("overwrite")
         .partitionBy("index_name")
         .option("header", True)
