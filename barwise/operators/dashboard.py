@@ -22,12 +22,21 @@ ANNUALISE = math.sqrt(TRADING_DAYS_PER_YEAR)
 PERCENTILES = (0.01, 0.05, 0.5, 0.95, 0.99)
 
 
-def _period_labels(anchor: Column, include_all: bool = False) -> Column:
+def _with_anchor(df: DataFrame) -> DataFrame:
+    """``df`` plus ``_anchor``, the latest date of all its rows.
+
+    The anchor is a scalar subquery (a distributed global aggregate) placed
+    in its own column, so it is evaluated once rather than once per period.
+    """
+    return df.withColumn("_anchor", df.select(F.max("date")).scalar())
+
+
+def _period_labels(include_all: bool = False) -> Column:
     """Array of period labels, NULL where the row's date falls outside the period.
 
-    Callers explode the array and drop the NULL labels; the anchor is a
-    scalar subquery, which Spark does not allow inside a lambda.
+    Reads ``_anchor``; callers explode the array and drop the NULL labels.
     """
+    anchor = F.col("_anchor")
     labels = []
     for name, months in PERIOD_MONTHS.items():
         if months is None:
@@ -43,12 +52,11 @@ def _period_labels(anchor: Column, include_all: bool = False) -> Column:
 def period_slice(loaded: DataFrame) -> DataFrame:
     """One row per period and loaded row in it; a row may fall in several periods.
 
-    The anchor is a scalar subquery, and each row is expanded into its
-    periods in a single pass (no union of four scans).
+    Each row is expanded into its periods in a single pass (no union of
+    four scans).
     """
-    anchor = loaded.select(F.max("date")).scalar()
-    return loaded.select(
-        F.explode(_period_labels(anchor)).alias("period"),
+    return _with_anchor(loaded).select(
+        F.explode(_period_labels()).alias("period"),
         "index_name",
         "date",
         "close",
@@ -141,9 +149,8 @@ def kpi_summary(loaded: DataFrame) -> DataFrame:
     Drawdown peaks come from the whole history before the period is cut, and
     every row is expanded into its periods once, then aggregated once.
     """
-    anchor = loaded.select(F.max("date")).scalar()
-    rows = _with_drawdown(loaded).select(
-        F.explode(_period_labels(anchor, include_all=True)).alias("period"),
+    rows = _with_anchor(_with_drawdown(loaded)).select(
+        F.explode(_period_labels(include_all=True)).alias("period"),
         "index_name",
         "date",
         "close",
