@@ -63,12 +63,14 @@ def drawdown_report(named_ohlcv: DataFrame, k: int = DRAWDOWN_REPORT_K) -> DataF
 def heatmap_intensity(summary: DataFrame) -> DataFrame:
     """Each cell's position between the least and greatest cell of the whole grid.
 
-    The bounds are scalar subqueries: a distributed global aggregate whose
-    single row is broadcast, not a cross join.
+    Both bounds come from one scalar subquery (a distributed global
+    aggregate), held in one column so it is evaluated once.
     """
-    lo = summary.select(F.min("avg_volatility")).scalar()
-    hi = summary.select(F.max("avg_volatility")).scalar()
-    return summary.select(
+    bounds = summary.select(
+        F.struct(F.min("avg_volatility").alias("lo"), F.max("avg_volatility").alias("hi"))
+    ).scalar()
+    lo, hi = F.col("_bounds.lo"), F.col("_bounds.hi")
+    return summary.withColumn("_bounds", bounds).select(
         "index_name",
         "month",
         "avg_volatility",

@@ -1,20 +1,23 @@
 """Build the loaded star schema from the input tables.
 
-``build_star`` is the lazy core shared by the analytical jobs: ingest ->
-clean -> indicators -> known series -> dimension upsert -> facts.  The
-feature frame is checkpointed into the shared checkpoint folder once, so the
-dimension numbering and both fact tables read it instead of recomputing the
-pipeline, and a lost executor does not send the job back to the raw fetches.
-The dimension (one row per series) is checkpointed as well, which makes its
-ids stable and its size cheap to check before it is broadcast.
+The load is ingest -> clean -> indicators -> known series -> dimension
+upsert -> facts.  ``stored_star`` (used by the analytical jobs) writes the
+features and the dimension under a folder named by a fingerprint of the
+inputs, so every analytical job over the same inputs reads them instead of
+rebuilding the pipeline, and a lost executor never sends a job back to the
+raw fetches.  ``build_star`` is the same load with the intermediate results
+checkpointed instead of kept.  The dimension is one row per series, so its
+size is cheap to check before it is broadcast.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwise.config import END_DATE, START_DATE
 from barwise.functions.joins import bounded_broadcast
@@ -22,6 +25,7 @@ from barwise.functions.sqlchain import chain
 from barwise.operators import cleaning, indicators, warehouse
 from barwise.operators.dashboard import LOADED_SQL
 from barwise.sources import vendor
+from barwise.sources.storage import StageRun
 from barwise.sources.tables import Inputs
 
 
@@ -72,6 +76,47 @@ def build_star(inputs: Inputs, start: dt.date = START_DATE, end: dt.date = END_D
     return star_from_features(features, inputs.meta, inputs.dim)
 
 
+def input_fingerprint(inputs: Inputs, root: str) -> str:
+    """A key that changes whenever the inputs of the load change.
+
+    The fetch feed only grows, and every new fetch is later than the ones
+    before it, so its row count and latest ``fetched_at`` identify its
+    content; counting reads only parquet metadata and the maximum one column.
+    The three small configuration tables are hashed row by row.
+    """
+    feed = inputs.fetches.agg(F.count(F.lit(1)), F.max("fetched_at")).first()
+    parts = [root.rstrip("/"), str(tuple(feed))]
+    for df in (inputs.tickers, inputs.meta, inputs.dim):
+        row = df.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+        ).first()
+        parts.append(str(tuple(row)))
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def stored_star(
+    spark: SparkSession,
+    inputs: Inputs,
+    base: str,
+    start: dt.date = START_DATE,
+    end: dt.date = END_DATE,
+) -> Star:
+    """The load kept under ``base``: features and dimension are written once and reused.
+
+    Analytical jobs over the same inputs read the written features and
+    dimension instead of rebuilding them from the raw fetches; a stopped
+    build resumes at the first stage that was not finished.
+    """
+    stages = StageRun(spark, base)
+    done = stages.finished()
+    features = stages.run("features", lambda: features_from_fetches(inputs, start, end), done)
+    identity = warehouse.series_identity(features, inputs.meta)
+    dim = stages.run("indexes", lambda: warehouse.upsert_index_dim(inputs.dim, identity), done)
+    ids = warehouse.series_ids(identity, bounded_broadcast(dim))
+    ohlcv, ti = warehouse.load_facts(features, ids)
+    return Star(features=features, identity=identity, dim=dim, ohlcv=ohlcv, ti=ti)
+
+
 # Reference SQL stages (DuckDB dialect) from the input tables to the named facts.
 STAR_STAGES = (
     ("ingest_bars", vendor.INGEST_BARS_SQL),

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators import analytics, correlation, dashboard, reports, warehouse
-from barwise.plans.star import Star, build_star
+from barwise.plans.star import Star, input_fingerprint, stored_star
 from barwise.sources.storage import job_path, materialize
 from barwise.sources.tables import Inputs
 
 
 def _star(spark: SparkSession, root: str) -> Star:
-    return build_star(Inputs.read(spark, root))
+    """The star schema of ``root``'s inputs, built once per distinct input content."""
+    inputs = Inputs.read(spark, root)
+    return stored_star(spark, inputs, job_path(spark, "star", input_fingerprint(inputs, root)))
 
 
 def known_series(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +32,7 @@ def known_series(spark: SparkSession, root: str) -> DataFrame:
 
 def skipped_series(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs.read(spark, root)
-    star = build_star(inputs)
+    star = _star(spark, root)
     return warehouse.skipped_series(star.features, inputs.meta)
 
 
