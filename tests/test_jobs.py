@@ -85,3 +85,26 @@ def test_load_landed_folder_by_file_identity(spark):
     again = landed.load_landed(spark, lines_df, meta, dim, base).collect()
     assert again == summary
     assert spark.read.parquet(f"{base}/daily_ohlcv").where(F.col("index_id") == 8).count() == 11
+
+
+def test_merge_bar_fetches_rerun_changes_nothing(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    first = sorted(map(tuple, bars.merge_bar_fetches(spark, root).collect()), key=repr)
+    second = sorted(map(tuple, bars.merge_bar_fetches(spark, root).collect()), key=repr)
+    assert first == second
+    keys = [(r[0], r[1]) for r in first]
+    assert len(keys) == len(set(keys))
+
+
+def test_volatility_heatmap_is_the_monthly_grid(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    grid = warehouse.volatility_heatmap(spark, root)
+    summary = warehouse.monthly_summary(spark, root).collect()
+    cells = {(r["index_name"], r["month"].strftime("%Y-%m")): r["avg_volatility"] for r in summary}
+    months = sorted({m for _, m in cells})
+    assert grid.columns == ["index_name", *months]
+    rows = grid.collect()
+    assert len(rows) == len({n for n, _ in cells})
+    for row in rows:
+        for m in months:
+            assert row[m] == cells.get((row["index_name"], m))
