@@ -170,8 +170,7 @@ def revision_backfill(
     current bars and written as the replacement segment of the store.
     """
     inputs = Inputs.read(spark, root)
-    changed = vendor.revised_series(inputs.fetches, inputs.tickers, as_of, start, end)
-    raw = vendor.ingest_bars(inputs.fetches, inputs.tickers, start, end)
+    raw, changed = vendor.bar_revisions(inputs.fetches, inputs.tickers, as_of, start, end)
     rows = incremental.backfill_revised(raw, changed)
     stamp = as_of.strftime("%Y%m%dT%H%M%S")
     return materialize(rows, job_path(spark, "feature_revisions", f"as_of={stamp}"))

@@ -31,13 +31,15 @@ def latest_fetches(fetches: DataFrame, key: tuple[str, ...] = ("ticker", "date")
     """One row per ``key``: the values and ``fetched_at`` of its latest fetch.
 
     NaN values become NULL; a NULL in the latest fetch stays NULL.  Rows equal
-    in key and ``fetched_at`` are copies, so ties cannot disagree.  The bar is
-    carried as one struct, so the partial aggregate ships a single ordering
-    value per key instead of one per column.
+    in key and ``fetched_at`` are copies, so ties cannot disagree.  Each
+    column gets its own ``max_by`` so every aggregation buffer is a primitive
+    and Spark keeps the hash aggregate (a struct value would force the
+    sort-based one).
     """
-    bar = F.struct(*[nan_to_null(c).alias(c) for c in BAR_VALUES], F.col("fetched_at"))
-    latest = fetches.groupBy(*key).agg(F.max_by(bar, "fetched_at").alias("_bar"))
-    return latest.select(*key, *[F.col(f"_bar.{c}").alias(c) for c in (*BAR_VALUES, "fetched_at")])
+    return fetches.groupBy(*key).agg(
+        *[F.max_by(nan_to_null(c), "fetched_at").alias(c) for c in BAR_VALUES],
+        F.max("fetched_at").alias("fetched_at"),
+    )
 
 
 def merge_bar_fetches(fetches: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -112,19 +114,21 @@ def series_bars(
     )
 
 
-def revised_series(
+def bar_revisions(
     fetches: DataFrame,
     tickers: DataFrame,
     as_of: dt.datetime,
     start: dt.date = START_DATE,
     end: dt.date = END_DATE,
-) -> DataFrame:
-    """Series whose raw bars changed with the fetches arriving at or after ``as_of``.
-
-    One aggregation computes, per ticker and date, both the latest fetch
-    overall and the latest fetch before ``as_of``; a bar changed when it had
-    no earlier fetch or any value differs (NULL against a value counts).
-    Returns ``index_name, first_changed``.
+) -> tuple[DataFrame, DataFrame]:
+    """``(raw bars now, series changed by fetches at or after as_of)`` from one aggregation.
+
+    Per ticker and date, one partial-aggregating pass keeps both the latest
+    fetch overall and the latest fetch before ``as_of``.  The raw bars are
+    the former, as ``ingest_bars`` returns them; a bar changed when it had no
+    earlier fetch or any value differs (NULL against a value counts), and the
+    changed series come back as ``index_name, first_changed``.  Both outputs
+    read the same shuffle.
     """
     universe = bounded_broadcast(tickers.select("index_name", "ticker"))
     wanted = fetches.where(_in_range(start, end)).join(
@@ -136,13 +140,32 @@ def revised_series(
         *[F.max_by(nan_to_null(c), before).alias(f"old_{c}") for c in BAR_VALUES],
         F.max(before).alias("old_fetched_at"),
     )
+    raw = series_bars(
+        both.select("ticker", "date", *[F.col(f"new_{c}").alias(c) for c in BAR_VALUES]),
+        universe,
+        start,
+        end,
+    )
     changed = F.col("old_fetched_at").isNull()
     for c in BAR_VALUES:
         changed = changed | ~F.equal_null(F.col(f"new_{c}"), F.col(f"old_{c}"))
-    per_ticker = (
-        both.where(changed).groupBy("ticker").agg(F.min("date").alias("first_changed"))
-    )
-    return per_ticker.join(universe, "ticker").select("index_name", "first_changed")
+    per_ticker = both.where(changed).groupBy("ticker").agg(F.min("date").alias("first_changed"))
+    revised = per_ticker.join(universe, "ticker").select("index_name", "first_changed")
+    return raw, revised
+
+
+def revised_series(
+    fetches: DataFrame,
+    tickers: DataFrame,
+    as_of: dt.datetime,
+    start: dt.date = START_DATE,
+    end: dt.date = END_DATE,
+) -> DataFrame:
+    """Series whose raw bars changed with the fetches arriving at or after ``as_of``.
+
+    Returns ``index_name, first_changed`` (see ``bar_revisions``).
+    """
+    return bar_revisions(fetches, tickers, as_of, start, end)[1]
 
 
 # Reference SQL (DuckDB dialect) over the input tables, one statement per stage.
