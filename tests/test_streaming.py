@@ -31,3 +31,50 @@ def test_stream_upsert_survives_restart_and_late_fetches(spark, tmp_path):
     start_bar_upsert(spark, source, table, checkpoint).awaitTermination()  # nothing new: no change
     got = sorted((r["date"], r["close"]) for r in table.read().collect())
     assert got == [(D, 10.0), (D + dt.timedelta(days=1), 21.0), (D + dt.timedelta(days=2), None)]
+
+
+def test_alert_stream_retracts_and_adds_after_revisions(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from barwise.functions.numeric import round_half_away
+    from barwise.operators import cleaning, indicators
+    from barwise.sources import vendor
+    from barwise.streaming.rsi_alerts import AlertTable, start_rsi_alerts
+
+    source, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    table = AlertTable(spark, str(tmp_path / "alerts"))
+    tickers = spark.createDataFrame([("Test Index", "^T"), ("Other", "^O")], "index_name string, ticker string")
+    meta = spark.createDataFrame([("Test_Index", "US", None)], "file_key string, country string, category string")
+    days = [dt.date(2023, 1, 2) + dt.timedelta(days=i) for i in range(120)]
+    days = [d for d in days if d.weekday() < 5][:80]
+
+    def fetches(closes, hours):
+        return [
+            ("^T", d, c, c, c, c, 1.0, 0.0, 0.0, T0 + dt.timedelta(hours=hours)) for d, c in zip(days, closes)
+        ]
+
+    rising = [100.0 + i for i in range(80)]
+    revised = rising[:60] + [150.0 - 3 * i for i in range(20)]  # a late revision turns the tail down
+
+    def land(rows):
+        spark.createDataFrame(rows, BAR_FETCHES).coalesce(1).write.mode("append").parquet(source)
+
+    land(fetches(rising, 1))
+    start_rsi_alerts(spark, source, table, tickers, meta, checkpoint).awaitTermination()
+    before = {r["date"] for r in table.read().collect()}
+    land(fetches(revised, 2))
+    start_rsi_alerts(spark, source, table, tickers, meta, checkpoint).awaitTermination()
+    got = sorted((r["index_name"], r["date"], r["rsi"], r["rsi_signal"]) for r in table.read().collect())
+
+    bars = vendor.merge_bar_fetches(spark.createDataFrame(fetches(rising, 1) + fetches(revised, 2), BAR_FETCHES))
+    raw = vendor.series_bars(bars, tickers)
+    feats = indicators.compute_features(cleaning.clean_bars(raw))
+    want = sorted(
+        ("Test Index", r["date"], r["rsi"], r["rsi_signal"])
+        for r in feats.where(F.col("rsi_signal").isin("Overbought", "Oversold"))
+        .select("date", round_half_away("rsi", 2).alias("rsi"), "rsi_signal")
+        .collect()
+    )
+    assert got == want
+    assert before - {d for _, d, _, _ in got}  # some alerts were retracted
+    assert any(s == "Oversold" for *_, s in got)  # and new ones appeared
