@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 PERIOD = 1000
 BLOCK_BYTES = 1 << 18
 #: Documents of a source that are put in order together.
-ROWS_TOGETHER = 20_000
+ROWS_TOGETHER = 4_000
 PHASES = "array<struct<source:string,phases:array<struct<first:long,start:long,share:long,slots:array<long>>>>>"
 
 
@@ -73,7 +73,12 @@ def phases(blocks: dict[str, int], weights: dict[str, float], period: int = PERI
     return found
 
 
-def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    weights: dict[str, float] | None = None,
+    block_bytes: int = BLOCK_BYTES,
+    size: str = "octet_length(text)",
+) -> DataFrame:
     """Put documents in an order that holds the target weights of their sources.
 
     Returns row (all columns of ``docs``), source, slot and offset: sorted by
@@ -83,7 +88,8 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_bytes: i
     text size, which favours small sources; a source missing in ``weights``
     weighs as much as the least of them. Weights are positive. A null source is
     a source of its own. A document that exceeds a block takes up the turns of the
-    blocks it covers.
+    blocks it covers. ``size`` is the SQL that gives a document's size; to order
+    ids alone, measure first and leave the texts out.
 
     Only one row per source comes to the driver.
     """
@@ -91,7 +97,7 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_bytes: i
         F.struct("*").alias("row"),
         F.coalesce("source", F.lit("")).alias("source"),
         F.xxhash64(F.col("doc_id").cast("long")).alias("order"),
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("bytes"),
+        (F.coalesce(F.expr(size), F.lit(0)) + 1).cast("long").alias("bytes"),
     )
     totals = rows.groupBy("source").agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
     if weights is None:
@@ -131,6 +137,7 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame
 
 def mixing_order(spark: SparkSession, root: str) -> DataFrame:
     """Where each document under ``root`` comes in the mixture of sources."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", "text")
-    order = mix(docs).select("row.doc_id", "source", "slot", "offset")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    sizes = docs.select("doc_id", "source", F.octet_length("text").alias("size"))
+    order = mix(sizes, size="size").select("row.doc_id", "source", "slot", "offset")
     return order.orderBy("slot", "offset")
