@@ -140,7 +140,7 @@ def learn(docs: DataFrame, pieces: Pieces, per_language: int = DOCUMENTS_PER_LAN
         return pa.table({"lang": [table.column("lang")[0].as_py()], "prob": [prob.tobytes()]})
 
     found = sorted(sample.groupBy("lang").applyInArrow(run, "lang string, prob binary").collect())
-    return [r["lang"] for r in found], np.array([np.frombuffer(r["prob"]) for r in found]).reshape(len(found), -1).T
+    return [r["lang"] for r in found], np.array([np.frombuffer(r["prob"]) for r in found]).reshape(len(found), pieces.size).T
 
 
 def identify(docs: DataFrame, pieces: Pieces, languages: list[str], prob: np.ndarray) -> DataFrame:

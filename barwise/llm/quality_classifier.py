@@ -92,9 +92,10 @@ def fit(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> tuple
             for part, texts in text_slices(batch)
             for row in zip(part.column("doc_id").to_pylist(), texts, part.column("label").to_pylist())
         ]
-        rows.sort()
-        weights, bias = train([r[1] for r in rows], [r[2] for r in rows])
-        yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "bias": [bias]})
+        if rows:
+            rows.sort()
+            weights, bias = train([r[1] for r in rows], [r[2] for r in rows])
+            yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "bias": [bias]})
 
     sample = labelled_texts(docs, labels, "quality", limit).repartition(1)
     found = sample.mapInArrow(run, "weights binary, bias double").first()
