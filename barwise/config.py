@@ -45,6 +45,3 @@ DRAWDOWN_REPORT_K = 50
 RECENT_SIGNALS_K = 100
 
 HISTOGRAM_WIDTH = 0.005
-
-# Largest dimension-like table (rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000

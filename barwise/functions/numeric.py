@@ -15,9 +15,11 @@ def round_half_away(c: Column | str, places: int) -> Column:
 
     The value goes through ``decimal(28,10)`` first, so a double such as 1.005
     rounds on its decimal text (1.01) rather than on its binary neighbour.
-    Values of 1e18 or more, and NaN, become NULL instead of failing.
+    A double of 1e16 or more has no decimals and stays as it is; NaN becomes NULL.
     """
-    return F.round(_col(c).try_cast("decimal(28,10)"), places).cast("double")
+    value = _col(c).cast("double")
+    rounded = F.round(_col(c).try_cast("decimal(28,10)"), places).cast("double")
+    return F.when((F.abs(value) >= 1e16) & ~F.isnan(value), value).otherwise(rounded)
 
 
 def nan_to_null(c: Column | str) -> Column:

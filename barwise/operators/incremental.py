@@ -20,7 +20,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.joins import bounded_broadcast
 from barwise.operators import cleaning
 from barwise.functions.windows import series_window
 from barwise.operators.indicators import RSI_BLOCK, compute_features, indicator_frame, trim_warmup
@@ -68,7 +67,7 @@ def backfill_revised(raw: DataFrame, changed: DataFrame, key: str = "index_name"
     window reaches back over the earlier rows, so the result equals a full
     recompute restricted to those dates.
     """
-    marks = bounded_broadcast(changed.select(key, "first_changed"))
+    marks = changed.select(key, "first_changed")
     series = cleaning.clean_bars(raw.join(marks.select(key), key, "left_semi"), key)
     cols = [key if c == "index_name" else c for c in FEATURE_COLUMNS]
     features = compute_features(series, key).select(*cols)

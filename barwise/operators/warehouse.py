@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.joins import bounded_broadcast
 from barwise.functions.names import display_name, file_key
 from barwise.functions.ranking import global_rank
 from barwise.schemas import INDICATOR_COLUMNS, OHLCV_COLUMNS
@@ -27,7 +26,7 @@ def series_identity(features: DataFrame, meta: DataFrame, key: str = "index_name
     """
     series = features.select(F.col(key).alias("series")).distinct()
     keyed = series.select("series", file_key("series").alias("file_key"))
-    return keyed.join(bounded_broadcast(meta), "file_key").select(
+    return keyed.join(meta, "file_key").select(
         "series",
         "file_key",
         display_name("file_key").alias("index_name"),
@@ -49,7 +48,7 @@ def skipped_series(features: DataFrame, meta: DataFrame) -> DataFrame:
     """Series with features whose file key has no metadata, with their row counts."""
     counts = features.groupBy("index_name").agg(F.count(F.lit(1)).alias("feature_rows"))
     keyed = counts.withColumn("file_key", file_key("index_name"))
-    return keyed.join(bounded_broadcast(meta.select("file_key")), "file_key", "left_anti").select(
+    return keyed.join(meta.select("file_key"), "file_key", "left_anti").select(
         "index_name", "file_key", "feature_rows"
     )
 
@@ -88,7 +87,7 @@ def load_facts(features: DataFrame, ids: DataFrame, key: str = "index_name") ->
     ``ids`` holds one row per loaded series, so it is broadcast behind a size
     check; the features are not reshuffled.
     """
-    mapping = bounded_broadcast(ids.select(F.col("series").alias(key), "index_id"))
+    mapping = ids.select(F.col("series").alias(key), "index_id")
     tagged = features.join(mapping, key)
     ohlcv = tagged.select("index_id", "date", *OHLCV_COLUMNS)
     ti = tagged.select("index_id", "date", *INDICATOR_COLUMNS)
@@ -97,7 +96,7 @@ def load_facts(features: DataFrame, ids: DataFrame, key: str = "index_name") ->
 
 def name_facts(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Attach ``index_name`` from the dimension to fact rows keyed by ``index_id``."""
-    names = bounded_broadcast(dim.select("index_id", "index_name"))
+    names = dim.select("index_id", "index_name")
     return facts.join(names, "index_id")
 
 

@@ -16,7 +16,7 @@ from barwise.config import END_DATE, REVISION_AS_OF, START_DATE
 from barwise.operators import cleaning, incremental, indicators
 from barwise.sources import vendor
 from barwise.sources.csv_bars import read_bars_csv, write_bars_csv
-from barwise.sources.storage import job_path, materialize
+from barwise.sources.storage import job_path, materialize, run_path
 from barwise.sources.tables import Inputs, read_table
 
 
@@ -37,7 +37,7 @@ def select_universe(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_bars(spark: SparkSession, root: str) -> DataFrame:
     """Raw bars per series (latest fetch wins), written partitioned by series."""
-    return materialize(_raw(spark, root), job_path(spark, "raw_bars"), partition_by="index_name")
+    return materialize(_raw(spark, root), run_path(spark, "raw_bars"), partition_by="index_name")
 
 
 def merge_bar_fetches(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +77,7 @@ def coerce_bar_types(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_bars(spark: SparkSession, root: str) -> DataFrame:
     """Clean bars, written to their own path (never over the raw bars)."""
-    return materialize(_clean(spark, root), job_path(spark, "clean_bars"))
+    return materialize(_clean(spark, root), run_path(spark, "clean_bars"))
 
 
 def daily_return(spark: SparkSession, root: str) -> DataFrame:
@@ -124,12 +124,12 @@ def trim_warmup(spark: SparkSession, root: str) -> DataFrame:
 def compute_features(spark: SparkSession, root: str) -> DataFrame:
     """Trimmed features, written to their own path (never over the clean bars)."""
     features = indicators.compute_features(_clean(spark, root))
-    return materialize(features, job_path(spark, "features"), partition_by=None)
+    return materialize(features, run_path(spark, "features"), partition_by=None)
 
 
 def csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Raw bars written as one CSV folder per series, then read back with a fixed schema."""
-    path = job_path(spark, "raw_csv")
+    path = run_path(spark, "raw_csv")
     write_bars_csv(_raw(spark, root), path)
     return read_bars_csv(spark, path)
 
@@ -173,4 +173,4 @@ def revision_backfill(
     raw, changed = vendor.bar_revisions(inputs.fetches, inputs.tickers, as_of, start, end)
     rows = incremental.backfill_revised(raw, changed)
     stamp = as_of.strftime("%Y%m%dT%H%M%S")
-    return materialize(rows, job_path(spark, "feature_revisions", f"as_of={stamp}"))
+    return materialize(rows, run_path(spark, "feature_revisions", f"as_of={stamp}"))

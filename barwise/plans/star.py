@@ -5,30 +5,28 @@ upsert -> facts.  ``stored_star`` (used by the analytical jobs) writes the
 features and the dimension under a folder named by a fingerprint of the
 inputs, so every analytical job over the same inputs reads them instead of
 rebuilding the pipeline, and a lost executor never sends a job back to the
-raw fetches.  ``build_star`` is the same load with the intermediate results
-checkpointed instead of kept.  The dimension is one row per series, so its
-size is cheap to check before it is broadcast.
+raw fetches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barwise.config import END_DATE, START_DATE
-from barwise.functions.joins import bounded_broadcast
 from barwise.functions.sqlchain import chain
 from barwise.operators import cleaning, indicators, warehouse
 from barwise.operators.dashboard import LOADED_SQL
 from barwise.sources import vendor
-from barwise.sources.storage import StageRun
+from barwise.sources.storage import StageRun, files_key
 from barwise.sources.tables import Inputs
 
 
+INPUT_TABLES = ("bar_fetches", "index_tickers", "index_meta", "index_dim")
+
+
 def features_from_fetches(
     inputs: Inputs, start: dt.date = START_DATE, end: dt.date = END_DATE
 ) -> DataFrame:
@@ -65,33 +63,14 @@ def star_from_features(features: DataFrame, meta: DataFrame, dim: DataFrame) ->
     """Known series, upserted dimension and facts over already materialised features."""
     identity = warehouse.series_identity(features, meta)
     new_dim = warehouse.upsert_index_dim(dim, identity).checkpoint()
-    ids = warehouse.series_ids(identity, bounded_broadcast(new_dim))
+    ids = warehouse.series_ids(identity, new_dim)
     ohlcv, ti = warehouse.load_facts(features, ids)
     return Star(features=features, identity=identity, dim=new_dim, ohlcv=ohlcv, ti=ti)
 
 
-def build_star(inputs: Inputs, start: dt.date = START_DATE, end: dt.date = END_DATE) -> Star:
-    """The whole load, lazily, with the features checkpointed once."""
-    features = features_from_fetches(inputs, start, end).checkpoint()
-    return star_from_features(features, inputs.meta, inputs.dim)
-
-
-def input_fingerprint(inputs: Inputs, root: str) -> str:
-    """A key that changes whenever the inputs of the load change.
-
-    The fetch feed only grows, and every new fetch is later than the ones
-    before it, so its row count and latest ``fetched_at`` identify its
-    content; counting reads only parquet metadata and the maximum one column.
-    The three small configuration tables are hashed row by row.
-    """
-    feed = inputs.fetches.agg(F.count(F.lit(1)), F.max("fetched_at")).first()
-    parts = [root.rstrip("/"), str(tuple(feed))]
-    for df in (inputs.tickers, inputs.meta, inputs.dim):
-        row = df.agg(
-            F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
-        ).first()
-        parts.append(str(tuple(row)))
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+def star_key(spark: SparkSession, root: str) -> str:
+    """A key that changes whenever the inputs or the defaults of the load change."""
+    return files_key(spark, root, INPUT_TABLES, START_DATE, END_DATE)
 
 
 def stored_star(
@@ -112,7 +91,7 @@ def stored_star(
     features = stages.run("features", lambda: features_from_fetches(inputs, start, end), done)
     identity = warehouse.series_identity(features, inputs.meta)
     dim = stages.run("indexes", lambda: warehouse.upsert_index_dim(inputs.dim, identity), done)
-    ids = warehouse.series_ids(identity, bounded_broadcast(dim))
+    ids = warehouse.series_ids(identity, dim)
     ohlcv, ti = warehouse.load_facts(features, ids)
     return Star(features=features, identity=identity, dim=dim, ohlcv=ohlcv, ti=ti)
 

@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators import analytics, correlation, dashboard, reports, warehouse
-from barwise.plans.star import Star, input_fingerprint, stored_star
-from barwise.sources.storage import job_path, materialize
+from barwise.plans.star import Star, star_key, stored_star
+from barwise.sources.storage import job_path, materialize, run_path
 from barwise.sources.tables import Inputs
 
 
 def _star(spark: SparkSession, root: str) -> Star:
     """The star schema of ``root``'s inputs, built once per distinct input content."""
     inputs = Inputs.read(spark, root)
-    return stored_star(spark, inputs, job_path(spark, "star", input_fingerprint(inputs, root)))
+    return stored_star(spark, inputs, job_path(spark, "star", star_key(spark, root)))
 
 
 def known_series(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +38,7 @@ def skipped_series(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_index_dim(spark: SparkSession, root: str) -> DataFrame:
     """The new dimension, written before any fact table that refers to it."""
-    return materialize(_star(spark, root).dim, job_path(spark, "warehouse", "indexes"))
+    return materialize(_star(spark, root).dim, run_path(spark, "indexes"))
 
 
 def load_daily_ohlcv(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +54,7 @@ def write_warehouse(spark: SparkSession, star: Star, name: str = "warehouse") ->
 
     Every table is replaced as a whole, so a rerun never appends a copy.
     """
-    base = job_path(spark, name)
+    base = run_path(spark, name)
     dim = materialize(star.dim, f"{base}/indexes")
     ohlcv = materialize(star.ohlcv, f"{base}/daily_ohlcv")
     ti = materialize(star.ti, f"{base}/technical_indicators")
@@ -220,7 +220,7 @@ def publish(spark: SparkSession, datasets: dict[str, DataFrame], base: str) -> D
 
 def report_bundle(spark: SparkSession, root: str) -> DataFrame:
     """Publish the five report datasets and return their row counts."""
-    return publish(spark, report_datasets(_star(spark, root)), job_path(spark, "report"))
+    return publish(spark, report_datasets(_star(spark, root)), run_path(spark, "report"))
 
 
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.joins import bounded_broadcast
 
 
 def write_star(
@@ -57,7 +56,7 @@ def read_named_indicators(
         numPartitions=num_partitions,
         properties=props,
     )
-    names = bounded_broadcast(dim.select("index_id", "index_name"))
+    names = dim.select("index_id", "index_name")
     return facts.join(names, "index_id").select(
         "index_id",
         "index_name",

@@ -8,7 +8,8 @@ a machine-local folder: a session without a checkpoint folder is an error.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,14 @@ from pyspark.sql.utils import AnalysisException
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder, the same for every session that names it.
+
+    A context checkpoints into a new folder of its own below the one that was
+    set, so outputs that must outlive it are kept beside that folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and (own := spark.sparkContext.getCheckpointDir()):
+        root = own.rstrip("/").rpartition("/")[0]
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
@@ -28,11 +33,30 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def files_key(spark: SparkSession, root: str, tables: Sequence[str], *parameters: object) -> str:
+    """A key that changes with any input file of the tables and with any parameter.
+
+    Path, size and modification time of every file are summed up; no file is read.
+    """
+    paths = [f"{root.rstrip('/')}/{t}.parquet" for t in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.agg(
+        F.count(F.lit(1)),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")),
+    ).first()
+    return hashlib.sha1("|".join(map(str, [root.rstrip("/"), *found, *parameters])).encode()).hexdigest()[:16]
+
+
 def job_path(spark: SparkSession, *parts: str) -> str:
     """A stable output path for a job under the shared folder."""
     return "/".join([shared_root(spark), "barwise", *parts])
 
 
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A new output path for one run of a job, so no later run changes what its result reads."""
+    return job_path(spark, *parts, f"run={time.time_ns()}")
+
+
 def input_scope(root: str) -> str:
     """A short stable folder name for the tables of one input folder.
 
@@ -51,18 +75,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write ``df`` to ``path``, replacing earlier output.
-
-    With ``partition_by`` only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite), so reloading some series leaves the others.
-    """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-
-
 class VersionedTable:
     """A table written as immutable versions plus an append-only commit log.
 
@@ -105,26 +117,20 @@ class VersionedTable:
         log.write.mode("append").parquet(f"{self.root}/_commits")
 
 
-def materialize(
-    df: DataFrame, path: str, partition_by: str | None = None, replace: str = "all"
-) -> DataFrame:
-    """Write ``df`` to ``path`` and return the written rows, read back lazily.
+def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to ``path``, replacing what it holds, and return the rows read back lazily.
 
-    ``replace="all"`` overwrites the whole output; ``replace="partitions"``
-    overwrites only the partitions ``df`` holds.  The read-back uses the
-    frame's own schema, so partition values are never type-inferred.
+    The read-back uses the frame's own schema, so partition values are never
+    type-inferred.
     """
     # Rows of one partition value go to one task, so each value is one file
     # rather than one file per task that happened to hold it.
     rows = df.repartition(partition_by) if partition_by else df
     writer = rows.write.mode("overwrite")
-    if replace == "partitions":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    spark = df.sparkSession
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 class StageRun:

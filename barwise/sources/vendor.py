@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.config import END_DATE, START_DATE
-from barwise.functions.joins import bounded_broadcast
 from barwise.functions.numeric import nan_to_null
 
 BAR_VALUES = ("open", "high", "low", "close", "volume")
@@ -64,7 +63,7 @@ def select_universe(
 
     Repeated fetches are kept; a ticker configured under two names gives two rows.
     """
-    universe = bounded_broadcast(tickers.select("index_name", "ticker"))
+    universe = tickers.select("index_name", "ticker")
     return (
         fetches.where(_in_range(start, end))
         .join(universe, "ticker")
@@ -89,7 +88,7 @@ def ingest_bars(
     Unconfigured tickers are dropped by a broadcast semi join before the
     aggregation, so only wanted rows are shuffled.
     """
-    universe = bounded_broadcast(tickers.select("index_name", "ticker"))
+    universe = tickers.select("index_name", "ticker")
     wanted = fetches.where(_in_range(start, end)).join(
         universe.select("ticker"), "ticker", "left_semi"
     )
@@ -130,7 +129,7 @@ def bar_revisions(
     changed series come back as ``index_name, first_changed``.  Both outputs
     read the same shuffle.
     """
-    universe = bounded_broadcast(tickers.select("index_name", "ticker"))
+    universe = tickers.select("index_name", "ticker")
     wanted = fetches.where(_in_range(start, end)).join(
         universe.select("ticker"), "ticker", "left_semi"
     )

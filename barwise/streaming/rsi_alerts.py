@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barwise.config import END_DATE, START_DATE
-from barwise.functions.joins import bounded_broadcast
 from barwise.functions.numeric import round_half_away
 from barwise.operators import analytics, cleaning, indicators, warehouse
 from barwise.sources import vendor
@@ -54,7 +53,7 @@ class AlertTable:
     ) -> None:
         """Apply one batch of fetches and rewrite the alerts of the series it touched."""
         delta = self.bars.write_delta(batch, batch_id)
-        universe = bounded_broadcast(tickers.select("index_name", "ticker"))
+        universe = tickers.select("index_name", "ticker")
         touched_tickers = delta.select("ticker").distinct()
         touched = universe.join(touched_tickers, "ticker", "left_semi")
         current = self.bars.read_tickers(touched_tickers)
@@ -65,7 +64,7 @@ class AlertTable:
         )
         alerts = (
             features.where(F.col("rsi_signal").isin(analytics.ZONES))
-            .join(bounded_broadcast(identity), features["index_name"] == identity["series"])
+            .join(identity, features["index_name"] == identity["series"])
             .select(
                 "series",
                 F.col("display_name").alias("index_name"),
