@@ -38,6 +38,8 @@ LIKELY = 0.58
 #: Documents that one task compares with each other at a time.
 BLOCK = 500
 SHINGLES_AT_ONCE = 4096
+#: Size of the map of ids that is sent to all tasks.
+MAP_WORDS = 1 << 20
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(0, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -223,23 +225,48 @@ def _true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _edges(found)
 
 
-def _by(rows: DataFrame, key: str, run: Callable, schema: str) -> DataFrame:
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+def _rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is in ``ids``, with the other columns of ``ids``.
+
+    A map of hashed ids leaves out most other rows before the join, so their
+    texts are not shuffled. It has at most ``MAP_WORDS`` rows of 64 bits, which
+    can be broadcast at every size.
+    """
+    spot = F.xxhash64("doc_id")
+    word, bit = F.pmod(spot, F.lit(MAP_WORDS)).alias("map_word"), F.shiftrightunsigned(spot, 58).cast("int").alias("map_bit")
+    marks = ids.select(word, bit).groupBy("map_word").agg(F.expr("bit_or(shiftleft(1L, map_bit))").alias("map_bits"))
+    likely = rows.select("*", word, bit).join(F.broadcast(marks), "map_word")
+    likely = likely.where("map_bits & shiftleft(1L, map_bit) <> 0").select(rows.columns)
+    return likely.join(ids, "doc_id")
+
+
+def _search(rows: DataFrame) -> DataFrame:
+    """True links within blocks. Rows that repeat a doc_id are dropped where they arrive, without another shuffle."""
+    single = rows.repartition("block").dropDuplicates(["block", "doc_id", "asks"])
+    return single.sortWithinPartitions("block").mapInArrow(_true_links, "a long, b long")
 
 
 def _candidate_links(sets: DataFrame) -> DataFrame:
     """Links that hold together whatever shares a bucket and looks alike."""
     buckets = sets.select("doc_id", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
-    members = written(buckets.join(shared.where("n > 1"), "band"), "buckets")
+    shared = buckets.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("doc_id").alias("first"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("x"),
+        F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"),
+    )
+    # Near copies meet in most of their bands. Buckets with the same members give the same links.
+    different = shared.where("n > 1").groupBy("n", "first", "x", "y").agg(F.min("band").alias("band"))
+    members = written(buckets.join(different.select("band", "n", "first"), "band"), "buckets")
     # A bucket too large for one task stays together unseen: the search on full sets parts it again.
     large = members.where(F.col("n") > BLOCK).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     small = members.where(F.col("n") <= BLOCK).join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
-    links = _by(small.select("band", "doc_id", "n_shingles", "sketch"), "band", _likely_links, "a long, b long")
+    small = small.select("band", "doc_id", "n_shingles", "sketch").repartition("band").sortWithinPartitions("band")
+    links = small.mapInArrow(_likely_links, "a long, b long")
     return links.unionByName(large)
 
 
-def _links_between_blocks(texts: DataFrame, links: DataFrame) -> DataFrame:
+def _links_between_blocks(texts: DataFrame, placed: DataFrame, links: DataFrame) -> DataFrame:
     """The remaining links of clusters that were searched in several blocks.
 
     First a few documents of each component found so far ask all blocks of
@@ -247,10 +274,10 @@ def _links_between_blocks(texts: DataFrame, links: DataFrame) -> DataFrame:
     outside the largest component of its cluster asks all blocks. A link
     between two components has an end outside the largest, so none is missed.
     """
-    split = texts.where("blocks > 1")
+    if placed.isEmpty():
+        return links
+    split = written(_rows_of(texts, placed).dropDuplicates(["doc_id"]), "split-clusters")
     for everything in (False, True):
-        if split.isEmpty():
-            break
         labels = components(links)
         named = split.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         named = named.withColumn("label", F.coalesce("label", "doc_id"))
@@ -267,7 +294,7 @@ def _links_between_blocks(texts: DataFrame, links: DataFrame) -> DataFrame:
             F.lit(True).alias("asks"),
         )
         members = split.select("doc_id", "text", "block", F.lit(False).alias("asks"))
-        more = _by(members.unionByName(asked), "block", _true_links, "a long, b long")
+        more = _search(members.unionByName(asked))
         links = written(links.unionByName(more.where("a <> b")), "links")
     return links
 
@@ -300,10 +327,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     placed = clusters.select(F.col("node").alias("doc_id"), F.col("label").alias("cluster")).join(blocks, "cluster")
     placed = placed.withColumn("block", F.expr("xxhash64(cluster, pmod(xxhash64(doc_id), blocks))"))
-    members = written(texts.join(placed, "doc_id").dropDuplicates(["doc_id"]), "cluster-texts")
-    own = members.select("doc_id", "text", "block", F.lit(False).alias("asks"))
-    links = written(_by(own, "block", _true_links, "a long, b long"), "links")
-    labels = components(_links_between_blocks(members, links))
+    placed = written(placed, "blocks")
+    own = _rows_of(texts, placed.select("doc_id", "block")).withColumn("asks", F.lit(False))
+    links = written(_search(own), "links")
+    labels = components(_links_between_blocks(texts, placed.where("blocks > 1"), links))
     return (
         sketches.select("doc_id", "n_shingles", "set_key")
         .join(equal, "set_key", "left")
