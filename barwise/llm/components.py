@@ -14,6 +14,14 @@ def _to_least(edges: DataFrame) -> DataFrame:
     return edges.join(least, "u")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node u has one edge (u, v) and no v has an edge of its own."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up + down > 1 and up > 0").agg(F.count(F.lit(1))).first()[0] == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Label each node of the edges (a, b) with the least node it is connected to.
 
@@ -22,18 +30,14 @@ def components(edges: DataFrame) -> DataFrame:
     component is a star; the number of turns grows with the logarithm of the
     longest path. All sums are formed before shuffles, and nothing is collected.
     """
-    edges = written(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges")
-    seen = None
-    while True:
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    edges = written(edges.distinct(), "edges", ids_only=True)
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _to_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         drawn = _to_least(large)
         small = drawn.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         small = small.unionByName(drawn.select("u", F.col("m").alias("v"))).distinct()
-        edges = written(small, "edges")
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.hash("u", "v").cast("long"))).first()
-        if state == seen:
-            break
-        seen = state
+        edges = written(small, "edges", ids_only=True)
     stars = edges.select(F.col("u").alias("node"), F.col("v").alias("label"))
     return stars.unionByName(stars.select(F.col("label").alias("node"), "label").distinct())

@@ -100,20 +100,20 @@ def likely_similarity(one: np.ndarray, size: int, others: np.ndarray, sizes: np.
 
 
 def reach(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Links (i, j) that join all of 0..n-1 that are connected.
+    """Pairs (i, j) that join each j of 0..n-1 with the least i it is connected to.
 
     ``linked(i, rest)`` tells which of ``rest`` are linked with i. What has been
     reached is not compared again, so n copies take n comparisons.
     """
     rest = np.arange(n)
     while len(rest):
-        start, rest = [int(rest[0])], rest[1:]
-        while start and len(rest):
-            i = start.pop()
-            hit = linked(i, rest)
+        first, rest = int(rest[0]), rest[1:]
+        reached = [first]
+        while reached and len(rest):
+            hit = linked(reached.pop(), rest)
             for j in rest[hit].tolist():
-                start.append(j)
-                yield i, j
+                reached.append(j)
+                yield first, j
             rest = rest[~hit]
 
 
@@ -243,7 +243,7 @@ def _rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
 def _search(rows: DataFrame) -> DataFrame:
     """True links within blocks. Rows that repeat a doc_id are dropped where they arrive, without another shuffle."""
     single = rows.repartition("block").dropDuplicates(["block", "doc_id", "asks"])
-    return single.sortWithinPartitions("block").mapInArrow(_true_links, "a long, b long")
+    return single.sortWithinPartitions("block", "doc_id").mapInArrow(_true_links, "a long, b long")
 
 
 def _candidate_links(sets: DataFrame) -> DataFrame:
@@ -257,11 +257,11 @@ def _candidate_links(sets: DataFrame) -> DataFrame:
     )
     # Near copies meet in most of their bands. Buckets with the same members give the same links.
     different = shared.where("n > 1").groupBy("n", "first", "x", "y").agg(F.min("band").alias("band"))
-    members = written(buckets.join(different.select("band", "n", "first"), "band"), "buckets")
+    members = written(buckets.join(different.select("band", "n", "first"), "band"), "buckets", ids_only=True)
     # A bucket too large for one task stays together unseen: the search on full sets parts it again.
     large = members.where(F.col("n") > BLOCK).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     small = members.where(F.col("n") <= BLOCK).join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
-    small = small.select("band", "doc_id", "n_shingles", "sketch").repartition("band").sortWithinPartitions("band")
+    small = small.select("band", "doc_id", "n_shingles", "sketch").repartition("band").sortWithinPartitions("band", "doc_id")
     links = small.mapInArrow(_likely_links, "a long, b long")
     return links.unionByName(large)
 
@@ -278,7 +278,8 @@ def _links_between_blocks(texts: DataFrame, placed: DataFrame, links: DataFrame)
         return links
     split = written(_rows_of(texts, placed).dropDuplicates(["doc_id"]), "split-clusters")
     for everything in (False, True):
-        labels = components(links)
+        # Each document was in one block, so the first links already lead to one document of each component.
+        labels = components(links) if everything else links.select(F.col("b").alias("node"), F.col("a").alias("label"))
         named = split.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         named = named.withColumn("label", F.coalesce("label", "doc_id"))
         sizes = named.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("d1"), F.max("doc_id").alias("d2"))
@@ -317,17 +318,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         ),
         "sketches",
     )
-    equal = written(
-        sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("set_id")), "equal-sets"
-    )
-    sets = sketches.join(equal.withColumnRenamed("set_id", "doc_id"), ["set_key", "doc_id"]).dropDuplicates(["doc_id"])
-    clusters = written(components(_candidate_links(written(sets, "sets"))), "clusters")
+    same = [F.first(c).alias(c) for c in ("n_shingles", "sketch", "bands")]
+    sets = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), *same)
+    sets = written(sets, "sets")
+    equal = sets.select("set_key", F.col("doc_id").alias("set_id"))
+    clusters = components(_candidate_links(sets))
     blocks = clusters.groupBy(F.col("label").alias("cluster")).agg(
         F.ceil(F.count(F.lit(1)) / BLOCK).cast("long").alias("blocks")
     )
     placed = clusters.select(F.col("node").alias("doc_id"), F.col("label").alias("cluster")).join(blocks, "cluster")
     placed = placed.withColumn("block", F.expr("xxhash64(cluster, pmod(xxhash64(doc_id), blocks))"))
-    placed = written(placed, "blocks")
+    placed = written(placed, "blocks", ids_only=True)
     own = _rows_of(texts, placed.select("doc_id", "block")).withColumn("asks", F.lit(False))
     links = written(_search(own), "links")
     labels = components(_links_between_blocks(texts, placed.where("blocks > 1"), links))
