@@ -107,6 +107,34 @@ def worst_drawdowns(named_ohlcv: DataFrame, k: int = WORST_DRAWDOWNS_K) -> DataF
     ).limit(k)
 
 
+def drawdown_periods(named_ohlcv: DataFrame) -> DataFrame:
+    """Each stretch of days below an earlier peak close: peak, trough and recovery.
+
+    A day that reaches the greatest close so far ends the period before it and
+    may start the next one. recovery_date is NULL while the close has not come
+    back; drawdown_pct is unrounded, and NULL for a peak of 0.
+    """
+    days = Window.partitionBy("index_id").orderBy("date")
+    below = F.coalesce(F.col("close") < F.max("close").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
+    marked = named_ohlcv.select(
+        "index_name", "index_id", "date", "close", below.alias("below"), F.lead("date").over(days).alias("next_date")
+    ).withColumn("peaks", F.sum(F.when(F.col("below"), 0).otherwise(1)).over(running(days)))
+    peak = F.max(F.when(~F.col("below"), F.col("close")))
+    lowest = F.min(F.when(F.col("below"), F.struct("close", "date")))
+    return (
+        marked.groupBy("index_id", "index_name", "peaks")
+        .agg(
+            F.min("date").alias("peak_date"),
+            lowest["date"].alias("trough_date"),
+            F.max_by("next_date", "date").alias("recovery_date"),
+            F.count_if("below").alias("days_below"),
+            (safe_div(lowest["close"] - peak, peak) * 100).alias("drawdown_pct"),
+        )
+        .where("days_below > 0")
+        .drop("index_id", "peaks")
+    )
+
+
 def rsi_signal_counts(named_ti: DataFrame) -> DataFrame:
     """Overbought and oversold days per index and calendar year."""
     return (
@@ -167,6 +195,22 @@ WORST_DRAWDOWNS_SQL = """
 SELECT * FROM drawdown_series ORDER BY drawdown_pct ASC NULLS LAST, index_name, date LIMIT 20
 """
 
+DRAWDOWN_PERIODS_SQL = """
+WITH days AS (
+  SELECT *, max(close) OVER (PARTITION BY index_id ORDER BY date
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM named_ohlcv),
+peaks AS (
+  SELECT *, lead(date) OVER (PARTITION BY index_id ORDER BY date) AS next_peak
+  FROM days WHERE coalesce(close >= earlier, true))
+SELECT p.index_name, p.date AS peak_date, first(d.date ORDER BY d.close, d.date) AS trough_date,
+  p.next_peak AS recovery_date, count(*) AS days_below,
+  (min(d.close) - p.close) / nullif(p.close, 0) * 100 AS drawdown_pct
+FROM peaks p JOIN days d
+  ON d.index_id = p.index_id AND d.date > p.date AND (p.next_peak IS NULL OR d.date < p.next_peak)
+GROUP BY p.index_id, p.index_name, p.date, p.next_peak, p.close
+"""
+
 RSI_SIGNAL_COUNTS_SQL = """
 SELECT index_name, CAST(year(date) AS INTEGER) AS year, rsi_signal, count(*) AS signal_count
 FROM named_ti WHERE rsi_signal IN ('Overbought', 'Oversold')

@@ -174,6 +174,10 @@ def drawdown_series(spark: SparkSession, root: str) -> DataFrame:
     return analytics.drawdown_series(_star(spark, root).named_ohlcv())
 
 
+def drawdown_periods(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.drawdown_periods(_star(spark, root).named_ohlcv())
+
+
 def monthly_return_heatmap(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.monthly_return_heatmap(_star(spark, root).named_ti())
 
