@@ -1,6 +1,7 @@
 """Near duplicates: sketches find candidates, full shingle sets confirm them.
 
-A document is the set of its distinct two-word shingles. Its sketch holds, for
+A document is the set of its distinct shingles: runs of a fixed number of words.
+The more words, the less a few scattered changes leave in common. Its sketch holds, for
 each register, the truncated minimum of exponentially distributed hash values
 on a logarithmic scale. Registers can be merged by maximum, and two sets agree
 in a register about as often as they are similar.
@@ -17,6 +18,7 @@ in a register about as often as they are similar.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ REGISTERS = BANDS * BAND_SIZE
 #: Base and rate of the register scale.
 BASE, RATE = 1.001, 20.0
 SIMILAR_PERCENT = 80
+#: Words in a shingle.
+WIDTH = 5
 #: Pairs whose estimate is lower are not looked at: six standard errors below the threshold.
 LIKELY = 0.58
 #: Documents that one task compares with each other at a time.
@@ -56,20 +60,24 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 class Shingler:
-    """Turns texts into sorted arrays of 64-bit shingle hashes."""
+    """Turns texts into sorted arrays of 64-bit hashes of shingles of ``width`` words."""
 
-    def __init__(self) -> None:
+    def __init__(self, width: int) -> None:
+        self.width = width
         self.words = WordMemo(lambda words: [xxhash.xxh3_64_intdigest(w) for w in words])
 
     def sets(self, texts: list[str]) -> list[np.ndarray]:
-        """Shingle sets; a text of one word has that word as its only shingle."""
+        """Shingle sets; a text with fewer words than a shingle is one shingle."""
         words = [t.encode().lower().split() for t in texts]  # both know ASCII only
         value = self.words.of(words).__getitem__
         found = []
         for w in words:
             h = np.fromiter(map(value, w), np.uint64, len(w))
-            pairs = _mixed(h[:-1]) * np.uint64(3) + h[1:] if len(h) > 1 else h
-            found.append(np.unique(_mixed(pairs)))
+            n = max(len(h) - self.width + 1, min(len(h), 1))
+            runs = h[:n]
+            for i in range(1, min(self.width, len(h))):
+                runs = _mixed(runs) * np.uint64(3) + h[i : i + n]
+            found.append(np.unique(_mixed(runs)))
         return found
 
 
@@ -166,8 +174,8 @@ def _edges(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)})
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shingler = Shingler()
+def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    shingler = Shingler(width)
     for batch in batches:
         for part, texts in text_slices(batch):
             sets = shingler.sets(texts)
@@ -206,9 +214,9 @@ def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield _edges(found)
 
 
-def _true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _true_links(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Links within each block; asking documents are compared with the block's own, not with each other."""
-    shingler = Shingler()
+    shingler = Shingler(width)
     found: list[tuple[int, int]] = []
     for block in _grouped(batches, "block"):
         ids, asks = block.column("doc_id").to_numpy(), np.array(block.column("asks").to_pylist())
@@ -240,10 +248,10 @@ def _rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return likely.join(ids, "doc_id")
 
 
-def _search(rows: DataFrame) -> DataFrame:
+def _search(rows: DataFrame, width: int) -> DataFrame:
     """True links within blocks. Rows that repeat a doc_id are dropped where they arrive, without another shuffle."""
     single = rows.repartition("block").dropDuplicates(["block", "doc_id", "asks"])
-    return single.sortWithinPartitions("block", "doc_id").mapInArrow(_true_links, "a long, b long")
+    return single.sortWithinPartitions("block", "doc_id").mapInArrow(partial(_true_links, width=width), "a long, b long")
 
 
 def _candidate_links(sets: DataFrame) -> DataFrame:
@@ -266,7 +274,7 @@ def _candidate_links(sets: DataFrame) -> DataFrame:
     return links.unionByName(large)
 
 
-def _links_between_blocks(texts: DataFrame, placed: DataFrame, links: DataFrame) -> DataFrame:
+def _links_between_blocks(texts: DataFrame, placed: DataFrame, links: DataFrame, width: int) -> DataFrame:
     """The remaining links of clusters that were searched in several blocks.
 
     First a few documents of each component found so far ask all blocks of
@@ -295,17 +303,17 @@ def _links_between_blocks(texts: DataFrame, placed: DataFrame, links: DataFrame)
             F.lit(True).alias("asks"),
         )
         members = split.select("doc_id", "text", "block", F.lit(False).alias("asks"))
-        more = _search(members.unionByName(asked))
+        more = _search(members.unionByName(asked), width)
         links = written(links.unionByName(more.where("a <> b")), "links")
     return links
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Find the groups of documents that are connected by near duplicates.
 
     Words are separated by ASCII white space and compared with A to Z in lower
-    case. Two documents are linked when their shingle sets share at least 80 %
-    of their union. Returns one row per row of ``docs``: doc_id, n_shingles,
+    case. Two documents are linked when their sets of shingles of ``width``
+    words share at least 80 % of their union. Returns one row per row of ``docs``: doc_id, n_shingles,
     component_id (the least doc_id that links lead to) and kept (whether the
     document is that one). Documents without words have no links. A repeated
     row has the same result as the first. Columns other than doc_id and text
@@ -314,7 +322,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = written(
         texts.mapInArrow(
-            _sketch, "doc_id long, n_shingles long, set_key binary, sketch binary, bands array<long>"
+            partial(_sketch, width=width), "doc_id long, n_shingles long, set_key binary, sketch binary, bands array<long>"
         ),
         "sketches",
     )
@@ -330,8 +338,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     placed = placed.withColumn("block", F.expr("xxhash64(cluster, pmod(xxhash64(doc_id), blocks))"))
     placed = written(placed, "blocks", ids_only=True)
     own = _rows_of(texts, placed.select("doc_id", "block")).withColumn("asks", F.lit(False))
-    links = written(_search(own), "links")
-    labels = components(_links_between_blocks(texts, placed.where("blocks > 1"), links))
+    links = written(_search(own, width), "links")
+    labels = components(_links_between_blocks(texts, placed.where("blocks > 1"), links, width))
     return (
         sketches.select("doc_id", "n_shingles", "set_key")
         .join(equal, "set_key", "left")
@@ -341,11 +349,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """The rows of ``docs`` that stay. Rows that repeat a doc_id stay or go together."""
-    return docs.join(near_duplicate_groups(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    dropped = near_duplicate_groups(docs, width).where("not kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """The near-duplicate group of every document under ``root``."""
-    return near_duplicate_groups(spark.read.parquet(f"{root}/documents.parquet"))
+    """The near-duplicate group of every document under ``root``, by pairs of words."""
+    return near_duplicate_groups(spark.read.parquet(f"{root}/documents.parquet"), width=2)

@@ -26,8 +26,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of near duplicates."""
-    return near_dedup.without_near_duplicates(docs)
+    """Keep one of each group of near duplicates, which share most runs of five words."""
+    return near_dedup.without_near_duplicates(docs, width=5)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

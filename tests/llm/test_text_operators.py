@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from barwise.llm import (
     byte_bpe,
     chat_format,
@@ -97,24 +98,33 @@ def test_exact_duplicates(docs, none, texts):
     assert exact_dedup.without_duplicates(docs).columns == docs.columns
 
 
-@pytest.mark.parametrize("block", [500, 3])
-def test_near_duplicates(docs, none, texts, monkeypatch, block):
+@pytest.mark.parametrize(("block", "width"), [(500, 2), (3, 2), (500, 5)])
+def test_near_duplicates(docs, none, texts, monkeypatch, block, width):
     monkeypatch.setattr(near_dedup, "BLOCK", block)
     sets, label = [], list(range(len(texts)))
     for text in texts:
         words = (text or "").encode().lower().split()
-        sets.append(set(zip(words, words[1:])) or set(words))
+        sets.append({tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, min(len(words), 1)))})
     for _ in texts:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
                 if a and b and 100 * len(a & b) >= 80 * len(a | b):
                     label[i] = min(label[i], label[j])
-    found = sorted(near_dedup.near_duplicate_groups(docs).collect())
+    found = sorted(near_dedup.near_duplicate_groups(docs, width).collect())
     assert [tuple(r) for r in found] == [(i, len(sets[i]), c, i == c) for i, c in enumerate(label)]
     if block == 3:
         assert near_dedup.near_duplicate_groups(none).count() == 0
 
 
+def test_pipeline_keeps_texts_with_scattered_changes(spark):
+    # Made-up texts: of 100 words, the second has 5 scattered ones changed and the third only the last.
+    words = [f"word{i}" for i in range(100)]
+    scattered = ["other" + w if i % 20 == 10 else w for i, w in enumerate(words)]
+    rows = [(i, " ".join(w), "en", "s", "r", "l") for i, w in enumerate([words, scattered, [*words[:-1], "end"]])]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
+
+
 def test_quality_rules(docs, none, texts):
     for r in quality_rules.ledger(docs).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", texts[r["doc_id"]] or "")
