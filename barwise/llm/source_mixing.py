@@ -1,76 +1,93 @@
 """Interleave documents of several sources so that each keeps its target share.
 
-Each source is a stream of blocks of equal text size. A share of a in a period
-of blocks gives block k (from 0) the slots from floor(k * period / a) to
-ceil((k + 1) * period / a). Among the blocks that may start, the one with the
-earliest deadline takes the next slot. As shares fill the period, every block
-meets its deadline, and no source is ever a whole block ahead of or behind its
-target. The order repeats with each period, so it is worked out once, whatever
-the number of documents. When a source has no blocks left, the others go on
-with their shares scaled up.
+Each source is a stream of blocks of equal text size, and each slot of the
+mixture takes one block. The target of a source grows with its exact weight
+among the sources that still have blocks, and reaches the number of its blocks
+when the source ends. Block k (from 0) may start in the slot in which the
+target passes k, and is due when the target reaches k + 1. Among the blocks
+that may start, the one with the earliest deadline takes the next slot. The
+targets of all sources together fill the slots, so every block meets its
+deadline, and no source is ever a whole block ahead of or behind its target,
+however many blocks there are.
 """
 
 from __future__ import annotations
 
-import json
+import math
+from bisect import bisect_left
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
+from heapq import heapify, heappop, heappush
+from itertools import accumulate, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Blocks after which the order of sources repeats; targets are multiples of its inverse.
-PERIOD = 1000
+from barwise.llm.scratch import written
+
 BLOCK_BYTES = 1 << 18
 #: Documents of a source that are put in order together.
 ROWS_TOGETHER = 4_000
-PHASES = "array<struct<source:string,phases:array<struct<first:long,start:long,share:long,slots:array<long>>>>>"
-
-
-def shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole shares of a period in proportion to the weights, at least one for each source."""
-    period = max(period, len(weights))
-    total = sum(map(Fraction, weights.values()))
-    exact = {s: max(Fraction(w) / total * (period - len(weights)), 0) + 1 for s, w in weights.items()}
-    found = {s: int(x) for s, x in exact.items()}
-    rest = sorted(exact, key=lambda s: (found[s] - exact[s], s))
-    for s in rest[: period - sum(found.values())]:
-        found[s] += 1
-    return found
-
-
-def earliest_deadline_slots(share: dict[str, int]) -> dict[str, list[int]]:
-    """The slots that each source takes in one period."""
-    period = sum(share.values())
-    slots: dict[str, list[int]] = {s: [] for s in share}
-    for slot in range(period):
-        deadlines = (
-            (-(-(len(slots[s]) + 1) * period // a), s)
-            for s, a in share.items()
-            if len(slots[s]) < a and len(slots[s]) * period // a <= slot
-        )
-        slots[min(deadlines)[1]].append(slot)
-    return slots
-
-
-def phases(blocks: dict[str, int], weights: dict[str, float], period: int = PERIOD) -> dict[str, list[dict]]:
-    """When each source's blocks have their turn, from each phase's first block on.
-
-    A phase lasts until a source has placed its last block, so there are at
-    most as many phases as sources.
+#: Slots that the driver holds at a time.
+SLOTS_TOGETHER = 1 << 20
+
+
+def earliest_deadline_order(blocks: list[int], weights: list[float]) -> Iterator[tuple[int, int]]:
+    """For each slot, the number of the source that takes it and that of its block.
+
+    Works in whole numbers, so nothing is rounded, and takes about the same time for each slot.
     """
-    found: dict[str, list[dict]] = {s: [] for s in blocks}
-    done, start = dict.fromkeys(blocks, 0), 0
-    while active := [s for s in blocks if done[s] < blocks[s]]:
-        share = shares({s: weights[s] for s in active}, period)
-        slots, length = earliest_deadline_slots(share), sum(share.values())
-        last = {s: divmod(blocks[s] - done[s] - 1, share[s]) for s in active}
-        periods, rest = divmod(min(n * length + slots[s][i] for s, (n, i) in last.items()) + 1, length)
-        for s in active:
-            found[s].append({"first": done[s], "start": start, "share": share[s], "slots": slots[s]})
-            done[s] += periods * share[s] + sum(slot < rest for slot in slots[s])
-        start += periods * length + rest
-    return found
+    if min(weights, default=1) <= 0:
+        raise ValueError("weights must be positive")
+    exact = [Fraction(w) for w in weights]
+    scale = math.lcm(*(w.denominator for w in exact))
+    share = [int(w * scale) for w in exact]
+    # Sources end in the order of blocks over weight. Between two ends, targets grow evenly.
+    ends = sorted((Fraction(n, w), n, w) for n, w in zip(blocks, share))
+    until = [end for end, _, _ in ends]
+    ended = list(accumulate((n for _, n, _ in ends), initial=0))
+    active = list(accumulate((-w for _, _, w in ends), initial=sum(share)))
+    stretch = [0] * len(blocks)
+
+    def reached(source: int, k: int) -> tuple[int, int]:
+        """The time at which the target of a source is k blocks, rounded down and up."""
+        w, at = share[source], stretch[source]
+        if k * until[at].denominator > until[at].numerator * w:
+            at = stretch[source] = bisect_left(until, Fraction(k, w), at)
+        whole, rest = divmod(active[at] * k, w)
+        return ended[at] + whole, ended[at] + whole + (rest > 0)
+
+    done = [0] * len(blocks)
+    due = [reached(s, 1) if n else (0, 0) for s, n in enumerate(blocks)]
+    ready = [(due[s][1], s) for s, n in enumerate(blocks) if n]
+    heapify(ready)
+    waiting: list[tuple[int, int]] = []
+    for slot in range(sum(blocks)):
+        while waiting and waiting[0][0] <= slot:
+            s = heappop(waiting)[1]
+            heappush(ready, (due[s][1], s))
+        s = heappop(ready)[1]
+        yield s, done[s]
+        done[s] += 1
+        if done[s] < blocks[s]:
+            start, due[s] = due[s][0], reached(s, done[s] + 1)
+            heappush(waiting, (start, s))
+
+
+def _turns(spark: SparkSession, blocks: dict[str, int], weights: dict[str, float]) -> DataFrame:
+    """The slot of each block of each source."""
+    names = pa.array(list(blocks), pa.string())
+    order = earliest_deadline_order(list(blocks.values()), [weights[s] for s in blocks])
+    parts = []
+    for start in range(0, max(sum(blocks.values()), 1), SLOTS_TOGETHER):
+        found = np.fromiter(islice(order, SLOTS_TOGETHER), np.dtype((np.int64, 2)))
+        columns = {"source": names.take(pa.array(found[:, 0])), "block": found[:, 1], "slot": np.arange(start, start + len(found))}
+        parts.append(written(spark.createDataFrame(pa.table(columns)), "turns", ids_only=True))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def mix(
@@ -91,7 +108,8 @@ def mix(
     blocks it covers. ``size`` is the SQL that gives a document's size; to order
     ids alone, measure first and leave the texts out.
 
-    Only one row per source comes to the driver.
+    Only one row per source comes to the driver, which works out the slots and
+    stores them, a bounded number at a time.
     """
     rows = docs.select(
         F.struct("*").alias("row"),
@@ -103,30 +121,27 @@ def mix(
     if weights is None:
         weights = {r["source"]: r["bytes"] ** 0.5 for r in totals}
     least = min(weights.values(), default=1.0)
-    plan = phases(
-        {r["source"]: -(-r["bytes"] // block_bytes) for r in totals},
+    turns = _turns(
+        docs.sparkSession,
+        {r["source"]: -(-r["bytes"] // block_bytes) for r in sorted(totals)},
         {r["source"]: weights.get(r["source"], least) for r in totals},
     )
-    listed = json.dumps([{"source": s, "phases": p} for s, p in sorted(plan.items())])
-    turns = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(listed), PHASES)))
 
     parts = max((r["n"] for r in totals), default=0) // ROWS_TOGETHER + 1
     rows = rows.withColumn("part", F.expr(f"pmod(order, {parts})"))
     sizes = rows.groupBy("source", "part").agg(F.sum("bytes").alias("size"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select("source", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    sizes = sizes.select("source", "part", "size", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    covered = F.explode(F.expr(f"sequence(before div {block_bytes}, (before + size - 1) div {block_bytes})"))
+    slots = sizes.withColumn("block", covered).join(turns, ["source", "block"]).groupBy("source", "part")
+    slots = slots.agg(F.min("before").alias("before"), F.sort_array(F.collect_list(F.struct("block", "slot"))).alias("turns"))
     inside = Window.partitionBy("source", "part").orderBy("order", "bytes").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         rows.withColumn("within", F.coalesce(F.sum("bytes").over(inside), F.lit(0)))
-        .join(sizes, ["source", "part"])
-        .join(turns, "source")
+        .join(slots, ["source", "part"])
         .withColumn("at", F.col("before") + F.col("within"))
-        .withColumn("block", F.expr(f"at div {block_bytes}"))
-        .withColumn("phase", F.expr("element_at(filter(phases, p -> p.first <= block), -1)"))
-        .withColumn("turn", F.expr("block - phase.first"))
     )
-    period = f"{PERIOD}" if len(totals) <= PERIOD else f"{len(totals)}"
-    slot = f"phase.start + (turn div phase.share) * {period} + phase.slots[cast(turn % phase.share as int)]"
+    slot = f"turns[cast(at div {block_bytes} - before div {block_bytes} as int)].slot"
     return placed.select("row", "source", F.expr(slot).alias("slot"), F.expr(f"at % {block_bytes}").alias("offset"))
 
 

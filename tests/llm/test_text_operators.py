@@ -7,6 +7,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -153,12 +154,44 @@ def test_chat_attachments(spark):
     assert [tuple(a) for a in found["turns"][0]["attachments"]] == [("image", "i1", 4)]
 
 
-def test_sources_stay_within_a_block_of_their_target():
-    share = source_mixing.shares({"a": 5.0, "b": 3.0, "c": 0.01})
-    slots = source_mixing.earliest_deadline_slots(share)
-    for source, a in share.items():
-        got = np.cumsum(np.isin(np.arange(source_mixing.PERIOD), slots[source]))
-        assert np.abs(got - a * np.arange(1, source_mixing.PERIOD + 1) / source_mixing.PERIOD).max() < 1
+@pytest.mark.parametrize(
+    "weights", [[5.0, 3.0, 0.01], [0.3, *[0.7 / 19] * 19], [0.33, *[0.67 / 199] * 199], [i**0.5 for i in range(1, 1200)]]
+)
+def test_sources_stay_within_a_block_of_their_weights(weights):
+    w = np.array(weights) / sum(weights)
+    n = 30_000
+    # No source ends within the first n slots.
+    order = source_mixing.earliest_deadline_order([int(n * x) + 2 for x in w], weights)
+    got, slots = np.zeros(len(w)), 0
+    for slots, (source, block) in enumerate(islice(order, n), 1):
+        assert block == got[source]
+        got[source] += 1
+        assert np.abs(got - w * slots).max() < 1 + 1e-6
+    assert slots == n
+
+
+def test_every_block_has_a_slot_when_sources_end():
+    blocks, weights = [700, 0, 40, 3, 1], [1.0, 2.0, 3.0, 0.1, 50.0]
+    order = list(source_mixing.earliest_deadline_order(blocks, weights))
+    assert sorted(order) == [(s, k) for s, n in enumerate(blocks) for k in range(n)]
+    # Until the third source ends, it has three blocks for each one of the first.
+    last = order.index((2, 39))
+    assert abs(sum(s == 0 for s, _ in order[:last]) - 40 / 3) < 2
+
+
+def test_slots_hold_one_block_of_one_source(docs, monkeypatch):
+    monkeypatch.setattr(source_mixing, "SLOTS_TOGETHER", 100)
+    monkeypatch.setattr(source_mixing, "ROWS_TOGETHER", 5)
+    rows = source_mixing.mix(docs, {"big": 2.0, "": 1.0}, block_bytes=300).orderBy("slot", "offset").collect()
+    assert len(rows) == docs.count()
+    assert len({(r["slot"], r["offset"]) for r in rows}) == len(rows)
+    sources = defaultdict(set)
+    for r in rows:
+        sources[r["slot"]].add(r["source"])
+    assert all(len(s) == 1 for s in sources.values())
+    for source in ("big", ""):  # a text takes up the slots between its own and the next
+        own = [(r["slot"], r["offset"], len((r["row"]["text"] or "").encode()) + 1) for r in rows if r["source"] == source]
+        assert all(offset + size == after or offset + size >= 300 for (_, offset, size), (_, after, _) in zip(own, own[1:]))
 
 
 def test_mixture_is_whole(docs, none, texts):
