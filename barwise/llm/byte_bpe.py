@@ -126,15 +126,17 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def encode_documents(docs: DataFrame, rank_file: str, keep_ids: bool = True) -> DataFrame:
+def encode_documents(docs: DataFrame, rank_file: str, keep_ids: bool = True, position: str | None = None) -> DataFrame:
     """Encode every text and decode it again, one row per row of ``docs``.
 
     Returns doc_id, n_tokens, ids_sha256, decoded_sha256 and, with ``keep_ids``,
-    ids (binary, little-endian unsigned 32-bit). A null text counts as empty
-    and gives no ids. Rows don't influence each other; repeated rows give
-    repeated results, and columns other than doc_id and text are not read.
+    ids (binary, little-endian unsigned 32-bit). ``position`` names a column of
+    whole numbers that is returned too. A null text counts as empty and gives
+    no ids. Rows don't influence each other; repeated rows give repeated
+    results, and other columns are not read.
     """
     tokens = read_ranks(rank_file)
+    kept = [position] if position else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(tokens)
@@ -147,11 +149,12 @@ def encode_documents(docs: DataFrame, rank_file: str, keep_ids: bool = True) ->
                     "ids_sha256": [hashlib.sha256(x).hexdigest() for x in ids],
                     "decoded_sha256": [hashlib.sha256(bpe.decode(x)).hexdigest() for x in ids],
                 }
-                yield pa.RecordBatch.from_pydict(out | ({"ids": ids} if keep_ids else {}))
+                out |= {"ids": ids} if keep_ids else {}
+                yield pa.RecordBatch.from_pydict(out | {c: part.column(c) for c in kept})
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(run, schema + ", ids binary" * keep_ids)
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *(F.col(c).cast("long") for c in kept))
+    return rows.mapInArrow(run, schema + ", ids binary" * keep_ids + "".join(f", `{c}` long" for c in kept))
 
 
 def encoded_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

@@ -146,10 +146,29 @@ def mix(
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """The rows of ``docs`` in the order of the mixture, which files written from them keep."""
+    """The rows of ``docs`` in the order of the mixture.
+
+    Files written from them keep it in their numbers and rows, but are not read
+    in that order; ``with_position`` tells it.
+    """
     return mix(docs, weights).orderBy("slot", "offset").select("row.*")
 
 
+def with_position(docs: DataFrame) -> DataFrame:
+    """Add each row's position, from 0, in the order in which ``docs`` was written.
+
+    ``docs`` is what Spark reads from a folder that it wrote. Large files are
+    read first, so the order of rows read is not the order written.
+    """
+    rows = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row_index"))
+    number = [F.regexp_extract("file", pattern, 1).cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+    earlier = Window.orderBy(*number).rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
+    files = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    placed = rows.join(F.broadcast(files), "file")
+    return placed.select(*docs.columns, (F.col("before") + F.col("row_index")).alias("position"))
+
+
 def mixing_order(spark: SparkSession, root: str) -> DataFrame:
     """Where each document under ``root`` comes in the mixture of sources."""
     docs = spark.read.parquet(f"{root}/documents.parquet")

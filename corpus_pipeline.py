@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a corpus.
 
 Each stage takes the documents that the one before it kept. All but the last
-return the columns of documents; the last returns the encoded texts.
+return the columns of documents; the last returns the encoded texts and their
+position in the mixture.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn texts into token ids."""
-    return byte_bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+    """Turn texts into token ids, sorted by their position in the mixture."""
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
+    return byte_bpe.encode_documents(source_mixing.with_position(docs), rank_file, position="position").orderBy("position")
 
 
 STAGES = [

@@ -201,6 +201,16 @@ def test_mixture_is_whole(docs, none, texts):
     assert source_mixing.mixed(none).count() == 0
 
 
+def test_encoded_texts_keep_the_order_of_the_mixture(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(folder(byte_bpe.RANK_FILE)))
+    # Later files are larger, and Spark reads the largest first.
+    rows = [(i, f"{i} " * (1 + i * i), "en", "s", "r", "l") for i in range(40)]
+    mixture = spark.createDataFrame(rows, COLUMNS).repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id")
+    mixture.write.option("maxRecordsPerFile", 3).parquet(f"{tmp_path}/mixture")
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixture"), "")
+    assert [(r["doc_id"], r["position"]) for r in encoded.collect()] == [(i, i) for i in range(40)]
+
+
 def test_learned_operators(spark, none):
     # Made-up labels: shouted text is poor, one invented insult is toxic.
     rows = []
