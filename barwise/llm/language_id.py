@@ -22,8 +22,9 @@ from pyspark.sql.window import Window
 from barwise.llm.textbatch import WordSums, held_out, text_slices
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
-LETTERS = 250
-LONGEST_PIECE, LONGEST_RUN = 10, 40
+#: The most frequent letters, whose transitions have a place for each state; those of others are listed.
+TABLE_LETTERS = 250
+LONGEST_RUN = 40
 DOCUMENTS_PER_LANGUAGE, ROUNDS = 400, 3
 #: Expected count that every piece has beforehand, and the probability of an unknown letter.
 PRIOR_COUNT, UNKNOWN = 0.05, 1e-7
@@ -39,16 +40,23 @@ class Pieces:
 
     def __init__(self, pieces: list[str]):
         plain = {p.lstrip("▁").lower() for p in pieces}
-        plain = {p for p in plain if p.isalpha() and len(p) <= LONGEST_PIECE}
+        plain = {p for p in plain if p.isalpha()}
         common = Counter(c for p in plain for c in p)
-        self.letters = {c: i + 1 for i, c in enumerate(sorted(common, key=lambda c: (-common[c], c))[:LETTERS])}
-        plain = sorted(p for p in plain | set(self.letters) if set(p) <= set(self.letters))
+        self.letters = {c: i + 1 for i, c in enumerate(sorted(common, key=lambda c: (-common[c], c)))}
+        plain = sorted(plain | set(self.letters))
+        self.longest = max(map(len, plain), default=1)
         states = {"": 1} | {s: i + 2 for i, s in enumerate(sorted({p[:n] for p in plain for n in range(1, len(p) + 1)}))}
-        self.next = np.zeros((len(states) + 1, LETTERS + 1), np.int32)
+        self.next = np.zeros((len(states) + 1, TABLE_LETTERS + 1), np.int32)
         self.piece = np.zeros(len(states) + 1, np.int32)  # 0: what is read so far isn't a piece
+        listed = {-1: 0}
         for s, i in states.items():
             if s:
-                self.next[states[s[:-1]], self.letters[s[-1]]] = i
+                before, letter = states[s[:-1]], self.letters[s[-1]]
+                if letter <= TABLE_LETTERS:
+                    self.next[before, letter] = i
+                else:
+                    listed[before * (len(self.letters) + 1) + letter] = i
+        self.listed = np.array(sorted(listed.items()), np.int64).T
         for i, p in enumerate(plain):
             self.piece[states[p]] = i + 2
         self.size = len(plain) + 2  # piece 1 is an unknown letter
@@ -58,13 +66,25 @@ class Pieces:
         get = self.letters.get
         return np.array([[get(c, 0) for c in r] for r in runs], np.int32).reshape(len(runs), -1)
 
+    def after(self, state: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        """The states that letters lead to; 0 if no piece goes on with them."""
+        rare = np.flatnonzero(letter > TABLE_LETTERS)
+        if not len(rare):
+            return self.next[state, letter]
+        found = self.next[state, np.where(letter > TABLE_LETTERS, 0, letter)]
+        keys, states = self.listed
+        wanted = state[rare].astype(np.int64) * (len(self.letters) + 1) + letter[rare]
+        at = np.searchsorted(keys, wanted, "right") - 1
+        found[rare] = np.where(keys[at] == wanted, states[at], 0)
+        return found
+
     def arcs(self, codes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """For each start and end in order, the piece that each run has there, or 0."""
         length = codes.shape[1]
         for i in range(length):
             state = np.ones(len(codes), np.int32)
-            for j in range(i + 1, min(i + LONGEST_PIECE, length) + 1):
-                state = self.next[state, codes[:, j - 1]]
+            for j in range(i + 1, min(i + self.longest, length) + 1):
+                state = self.after(state, codes[:, j - 1])
                 piece = self.piece[state]
                 yield i, j, np.where(codes[:, i] == 0, 1, piece) if j == i + 1 else piece
 

@@ -240,3 +240,21 @@ def test_languages(spark, none):
     assert all(found[i] == ("en" if i % 2 else "de") for i in range(40))
     assert [found[i] for i in (100, 101, 102)] == ["und"] * 3
     assert language_id.identify(none, pieces, *language_id.learn(none, pieces)).count() == 0
+
+
+def test_languages_of_all_scripts(spark):
+    # Made-up rows of common words.
+    words = {"ar": "من في على هذا كان", "he": "של את על זה היה", "ja": "これは それは ありがとう です", "ko": "이것은 그리고 나는 있다", "zh": "我们 中国 时间 这个 学生"}
+    rows = [(i, " ".join([text] * (1 + i % 3)), lang, "", "", "") for lang, text in words.items() for i in range(20)]
+    docs = spark.createDataFrame([(i, *r[1:]) for i, r in enumerate(rows)], COLUMNS)
+    pieces = language_id.read_pieces(folder(language_id.VOCABULARY_FILE))
+    found = {r[0]: r[1] for r in language_id.identify(docs, pieces, *language_id.learn(docs, pieces)).collect()}
+    assert [found[i] for i in range(len(rows))] == [r[2] for r in rows]
+
+
+def test_every_piece_of_letters_is_found():
+    vocabulary = ["▁the", "internationalisation", "漢字", *(chr(0x4E00 + i) for i in range(400))]
+    pieces = language_id.Pieces(vocabulary)
+    for piece in (p.lstrip("▁") for p in vocabulary):
+        *_, (_, _, whole) = (a for a in pieces.arcs(pieces.codes([piece])) if a[:2] == (0, len(piece)))
+        assert whole[0] > 1
