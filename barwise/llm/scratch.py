@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barwise.sources.storage import shared_root
 
-
 #: Files for each core that a table of ids is written to.
 FILES_PER_CORE = 4
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that no other call gets."""
+    return f"{shared_root(spark)}/barwise/scratch/{name}-{uuid.uuid4().hex}"
+
+
 def written(df: DataFrame, name: str, ids_only: bool = False) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and return the rows read back.
 
@@ -24,6 +28,6 @@ def written(df: DataFrame, name: str, ids_only: bool = False) -> DataFrame:
     """
     if ids_only:
         df = df.coalesce(FILES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism)
-    path = f"{shared_root(df.sparkSession)}/barwise/scratch/{name}-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
