@@ -30,7 +30,6 @@ from barwise.llm.textbatch import DOUBLE_SPACE, WordMemo, text_slices
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: A single space between visible characters, where both tokenizers begin a new token.
 WORD_SPACE = re.compile(r"(?<=\S) (?=\S)")
-MEMO_WORDS = 300_000
 #: What A's id counts for in the number of an id pair.
 UPPER = 1 << 32
 #: As many counts of id pairs are sent to all tasks; the rest are joined.
@@ -65,15 +64,18 @@ class Aligner:
             i: bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in ((i, self.b.id_to_piece(i)) for i in range(self.b.vocab_size()))
         }
-        self.words = WordMemo(self.align, MEMO_WORDS)
+        self.sizes_a, self.sizes_b = (
+            np.array([len(side[i]) for i in range(len(side))]) for side in (self.bytes_a, self.bytes_b)
+        )
+        self.words = WordMemo(self.align)
 
     @staticmethod
-    def _tokens(ids: list[list[int]], sizes: dict[int, bytes], starts: np.ndarray) -> pd.DataFrame:
+    def _tokens(ids: list[list[int]], sizes: np.ndarray) -> pd.DataFrame:
         """One row per token: its text, id, and start and end in the joined bytes of all texts."""
-        flat = np.fromiter(chain.from_iterable(ids), np.int64)
-        size = np.fromiter((len(sizes[i]) for i in flat.tolist()), np.int64, len(flat))
-        end = np.cumsum(size)
-        return pd.DataFrame({"text": np.repeat(starts, [len(x) for x in ids]), "id": flat, "start": end - size, "end": end})
+        text = np.repeat(np.arange(len(ids)), list(map(len, ids)))
+        flat = np.fromiter(chain.from_iterable(ids), np.int64, len(text))
+        end = np.cumsum(sizes[flat])
+        return pd.DataFrame({"text": text, "id": flat, "start": end - sizes[flat], "end": end})
 
     def align(self, texts: list[str]) -> list[tuple | None]:
         """Token counts of both sides, number of groups, linked id pairs and groups of each text.
@@ -90,8 +92,7 @@ class Aligner:
         ]
         ids_a = [x if ok else [] for x, ok in zip(ids_a, whole)]
         ids_b = [x if ok else [] for x, ok in zip(ids_b, whole)]
-        number = np.arange(len(texts))
-        a, b = self._tokens(ids_a, self.bytes_a, number), self._tokens(ids_b, self.bytes_b, number)
+        a, b = self._tokens(ids_a, self.sizes_a), self._tokens(ids_b, self.sizes_b)
         cover = {"on": "start", "by": "text", "suffixes": ("", "_other")}
         starts = ["text", "id", "start"]
         over_a = pd.merge_asof(a[starts], b[starts].assign(begins=b["start"]), **cover)
@@ -102,7 +103,8 @@ class Aligner:
         pairs = pair[np.argsort(text, kind="stable")].astype("<i8").tobytes()
         pair_ends = (np.cumsum(np.bincount(text, minlength=len(texts))) * 8).tolist()
 
-        ends = np.intersect1d(a["end"], b["end"])  # the end of each group
+        ends = a["end"].to_numpy()
+        ends = ends[np.diff(np.searchsorted(b["end"], [ends - 1, ends], "right"), axis=0)[0] > 0]  # of each group
         group_a, group_b = (np.searchsorted(ends, side["start"], "right") for side in (a, b))
         parts = [self._joined(side["id"], group, len(ends)) for side, group in ((a, group_a), (b, group_b))]
         groups = [f"{x}|{y}" for x, y in zip(*parts)]
