@@ -11,11 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwise.config import END_DATE, REVISION_AS_OF, START_DATE
 from barwise.operators import cleaning, incremental, indicators
 from barwise.sources import vendor
 from barwise.sources.csv_bars import read_bars_csv, write_bars_csv
+from barwise.sources.feature_store import FeatureStore
 from barwise.sources.storage import job_path, materialize, run_path
 from barwise.sources.tables import Inputs, read_table
 
@@ -134,43 +136,46 @@ def csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return read_bars_csv(spark, path)
 
 
-def append_after_cutoff(
+def append_new_dates(
     spark: SparkSession,
     root: str,
-    stored: DataFrame,
+    store: FeatureStore,
     cutoff: dt.date,
     start: dt.date = START_DATE,
     end: dt.date = END_DATE,
 ) -> DataFrame:
-    """Append feature rows dated after ``cutoff`` to a feature store.
+    """Extend the feature store by the dates after ``cutoff``; returns the new rows.
 
-    ``stored`` is the store as it stands (rows up to the cutoff).  The new
-    rows are written as their own segment of the store, replacing that
-    segment on a rerun, so stored rows never change and nothing is appended
-    twice.
+    The store holds the rows up to the cutoff, which stay as they are. The new
+    ones equal those of a full recompute. A rerun replaces what it added.
     """
     inputs = Inputs.read(spark, root)
     clean = cleaning.clean_bars(vendor.ingest_bars(inputs.fetches, inputs.tickers, start, end))
+    stored = store.read().where(F.col("date") <= F.lit(cutoff))
     fresh = incremental.append_features(stored, clean, cutoff)
-    segment = job_path(spark, "feature_store", f"after={cutoff.isoformat()}")
-    return materialize(fresh, segment)
+    fresh = materialize(fresh, run_path(spark, "appended_features"))
+    series = fresh.select("index_name").unionByName(store.read().select("index_name")).distinct()
+    store.replace(fresh, series.withColumn("first_date", F.date_add(F.lit(cutoff), 1)))
+    return fresh
 
 
-def revision_backfill(
+def backfill_revisions(
     spark: SparkSession,
     root: str,
+    store: FeatureStore,
     as_of: dt.datetime = REVISION_AS_OF,
     start: dt.date = START_DATE,
     end: dt.date = END_DATE,
 ) -> DataFrame:
-    """Recompute the features of series changed by fetches arriving at or after ``as_of``.
+    """Correct the feature store for fetches that arrived at or after ``as_of``.
 
     A series changed when a bar was added or revised (NULL against a value
-    counts); its rows from the first changed date on are recomputed over the
-    current bars and written as the replacement segment of the store.
+    counts). Its rows from the first changed date on are recomputed over the
+    current bars and replace the stored ones; they are returned with that date.
     """
     inputs = Inputs.read(spark, root)
     raw, changed = vendor.bar_revisions(inputs.fetches, inputs.tickers, as_of, start, end)
-    rows = incremental.backfill_revised(raw, changed)
-    stamp = as_of.strftime("%Y%m%dT%H%M%S")
-    return materialize(rows, run_path(spark, "feature_revisions", f"as_of={stamp}"))
+    changed = materialize(changed, run_path(spark, "changed_series"))
+    rows = materialize(incremental.backfill_revised(raw, changed), run_path(spark, "revised_features"))
+    store.replace(rows, changed.withColumnRenamed("first_changed", "first_date"))
+    return rows

@@ -60,9 +60,6 @@ RAW_BARS = T.StructType(
     ]
 )
 
-# Bars stored in the per-series CSV folders (the series is the folder name).
-RAW_BARS_CSV = T.StructType([f for f in RAW_BARS.fields if f.name != "index_name"])
-
 BAR_TABLE = T.StructType(
     [
         T.StructField("ticker", T.StringType()),
@@ -88,6 +85,16 @@ INDICATOR_COLUMNS = (
 )
 FEATURE_COLUMNS = ("index_name", "date") + OHLCV_COLUMNS + INDICATOR_COLUMNS
 
+_FEATURE_TYPES = {
+    "index_name": T.StringType(),
+    "date": T.DateType(),
+    "volume": T.LongType(),
+    "rsi_signal": T.StringType(),
+}
+FEATURES = T.StructType(
+    [T.StructField(c, _FEATURE_TYPES.get(c, T.DoubleType())) for c in FEATURE_COLUMNS]
+)
+
 TABLE_SCHEMAS = {
     "bar_fetches": BAR_FETCHES,
     "index_tickers": INDEX_TICKERS,
