@@ -44,4 +44,10 @@ WORST_DRAWDOWNS_K = 20
 DRAWDOWN_REPORT_K = 50
 RECENT_SIGNALS_K = 100
 
+# Rows after an RSI crossover over which its outcome is measured.
+OUTCOME_ROWS = 20
+
+# When the monthly report was last published (UTC).
+REPORT_PUBLISHED = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
 HISTOGRAM_WIDTH = 0.005

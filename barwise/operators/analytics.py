@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.config import OVERBOUGHT, OVERSOLD, WORST_DRAWDOWNS_K
+from barwise.config import OUTCOME_ROWS, OVERBOUGHT, OVERSOLD, WORST_DRAWDOWNS_K
 from barwise.functions.numeric import round_half_away, safe_div
 from barwise.functions.ranking import global_rank
 from barwise.functions.windows import running, trailing
@@ -135,6 +135,40 @@ def drawdown_periods(named_ohlcv: DataFrame) -> DataFrame:
     )
 
 
+def rsi_crossover_outcomes(loaded: DataFrame, rows_ahead: int = OUTCOME_ROWS) -> DataFrame:
+    """Mean return over the ``rows_ahead`` rows after an index enters an RSI zone, and its usual one.
+
+    A row is a crossover when it is overbought or oversold and the loaded row
+    before it has another signal or none; the first row of an index has nothing
+    to cross from. A row too close to the end, or with a close of 0, has no
+    outcome. Returns one row per index and zone with a crossover: crossovers,
+    measured (those with an outcome), avg_outcome and usual_outcome, the mean
+    over all rows of the index.
+    """
+    days = Window.partitionBy("index_id").orderBy("date")
+    earlier = F.lag(F.coalesce("rsi_signal", F.lit(""))).over(days)
+    rows = loaded.select(
+        "index_name",
+        F.when(earlier != F.col("rsi_signal"), F.col("rsi_signal")).alias("entered"),
+        (safe_div(F.lead("close", rows_ahead).over(days), F.col("close")) - 1).alias("outcome"),
+    )
+    zones = [
+        F.struct(
+            F.lit(zone).alias("rsi_signal"),
+            F.count_if(F.col("entered") == zone).alias("crossovers"),
+            F.count(F.when(F.col("entered") == zone, F.col("outcome"))).alias("measured"),
+            F.avg(F.when(F.col("entered") == zone, F.col("outcome"))).alias("avg_outcome"),
+        )
+        for zone in ZONES
+    ]
+    sums = rows.groupBy("index_name").agg(F.array(*zones).alias("zones"), F.avg("outcome").alias("usual_outcome"))
+    return (
+        sums.select("index_name", F.inline("zones"), "usual_outcome")
+        .where("crossovers > 0")
+        .select("index_name", "rsi_signal", "crossovers", "measured", "avg_outcome", "usual_outcome")
+    )
+
+
 def rsi_signal_counts(named_ti: DataFrame) -> DataFrame:
     """Overbought and oversold days per index and calendar year."""
     return (
@@ -216,3 +250,17 @@ SELECT index_name, CAST(year(date) AS INTEGER) AS year, rsi_signal, count(*) AS
 FROM named_ti WHERE rsi_signal IN ('Overbought', 'Oversold')
 GROUP BY 1, 2, 3
 """
+
+RSI_CROSSOVER_OUTCOMES_SQL = """
+WITH steps AS (
+  SELECT index_name, rsi_signal, lag(rsi_signal) OVER w AS earlier, row_number() OVER w AS n,
+    lead(close, 20) OVER w / nullif(close, 0) - 1 AS outcome
+  FROM loaded WINDOW w AS (PARTITION BY index_id ORDER BY date)
+)
+SELECT s.index_name, s.rsi_signal, count(*) AS crossovers, count(s.outcome) AS measured,
+  avg(s.outcome) AS avg_outcome, any_value(u.usual_outcome) AS usual_outcome
+FROM steps s
+JOIN (SELECT index_name, avg(outcome) AS usual_outcome FROM steps GROUP BY 1) u ON u.index_name = s.index_name
+WHERE s.rsi_signal IN ('Overbought', 'Oversold') AND s.n > 1 AND s.earlier IS DISTINCT FROM s.rsi_signal
+GROUP BY 1, 2
+"""

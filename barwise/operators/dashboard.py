@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from barwise.config import DAYS_PER_YEAR, HISTOGRAM_WIDTH, PERIOD_MONTHS, TRADING_DAYS_PER_YEAR
 from barwise.functions.numeric import round_half_away, safe_div
 from barwise.functions.windows import running
+from barwise.operators.correlation import correlation_matrix
+from barwise.operators.reports import monthly_summary
 
 ANNUALISE = math.sqrt(TRADING_DAYS_PER_YEAR)
 PERCENTILES = (0.01, 0.05, 0.5, 0.95, 0.99)
@@ -211,6 +213,54 @@ def return_histogram(periods: DataFrame, width: float = HISTOGRAM_WIDTH, period:
     )
 
 
+def dashboard_selection(loaded: DataFrame, chosen: DataFrame, period: str = "1Y") -> DataFrame:
+    """Every figure of the dashboard for the indexes in ``chosen`` and one period, in long form.
+
+    Returns visual, index_name, point and value. The visuals are ``kpi`` (point
+    is the measure), ``close``, ``volatility`` and ``drawdown`` (the date),
+    ``monthly_return`` (the month), ``correlation`` (the other index) and
+    ``distribution`` (the bin of pooled returns, always over five years, without
+    an index_name). Periods end with the latest date of all indexes, chosen or
+    not, and drawdowns count from the peak of the whole history.
+    """
+    if period not in PERIOD_MONTHS:
+        raise ValueError(f"period must be one of {', '.join(PERIOD_MONTHS)}")
+    names = chosen.select("index_name").distinct()
+    rows = (
+        _with_drawdown(_with_anchor(loaded).join(names, "index_name", "left_semi"))
+        .withColumn("period", F.explode(_period_labels()))
+        .where(F.col("period").isin(period, "5Y"))
+        .select("period", "index_name", "date", "close", "daily_return", "volatility_30d", "drawdown_pct")
+        .checkpoint()
+    )
+    mine = rows.where(F.col("period") == period)
+    measures = ["avg_daily_return", "daily_volatility", "cagr", "sharpe_annualized", "max_drawdown_pct"]
+    kpis = (
+        mine.groupBy("index_name")
+        .agg(*_return_stats(), *_cagr_parts(), F.min("drawdown_pct").alias("max_drawdown_pct"))
+        .withColumn("cagr", _cagr_value())
+        .unpivot("index_name", measures, "point", "value")
+    )
+    daily = mine.select(
+        "index_name",
+        F.date_format("date", "yyyy-MM-dd").alias("point"),
+        "close",
+        F.col("volatility_30d").alias("volatility"),
+        F.col("drawdown_pct").alias("drawdown"),
+    ).unpivot(["index_name", "point"], ["close", "volatility", "drawdown"], "visual", "value")
+    months = monthly_summary(mine).select(
+        "index_name", F.date_format("month", "yyyy-MM").alias("point"), F.col("total_monthly_return").alias("value")
+    )
+    pairs = correlation_matrix(mine).toDF("index_name", "point", "value")
+    bins = return_histogram(rows).select(
+        F.lit(None).cast("string").alias("index_name"), F.col("bin").cast("string").alias("point"), F.col("n").alias("value")
+    )
+    parts = {"kpi": kpis, "monthly_return": months, "correlation": pairs, "distribution": bins}
+    for visual, part in parts.items():
+        daily = daily.unionByName(part.withColumn("visual", F.lit(visual)).withColumn("value", F.col("value").cast("double")))
+    return daily.select("visual", "index_name", "point", "value")
+
+
 def approx_return_percentiles(named_ti: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 1/5/50/95/99th percentiles of daily returns per index.
 
@@ -286,7 +336,7 @@ def key_findings(
 # the price facts and named by the dimension.
 
 LOADED_SQL = """
-SELECT t.index_name, t.index_id, t.date, o.close, t.daily_return, t.volatility_30d
+SELECT t.index_name, t.index_id, t.date, o.close, t.daily_return, t.volatility_30d, t.rsi_signal
 FROM named_ti t JOIN ohlcv o ON o.index_id = t.index_id AND o.date = t.date
 """
 
@@ -437,3 +487,37 @@ FROM (VALUES (1, 'most_correlated_pair'), (2, 'least_correlated_pair'), (3, 'wor
              (4, 'worst_year'), (5, 'volatility_peak'), (6, 'deepest_drawdown')) f(o, finding)
 LEFT JOIN best b ON b.o = f.o
 """
+
+# The year up to the latest loaded date, for the indexes that the dimension places in the US.
+DASHBOARD_SELECTION_SQL = """
+WITH chosen AS (SELECT DISTINCT index_name FROM dim WHERE country = 'US'),
+mine AS (SELECT p.* FROM period_slice p JOIN chosen c ON c.index_name = p.index_name),
+rows AS (SELECT * FROM mine WHERE period = '1Y'),
+peaks AS (
+  SELECT l.index_name, l.date, (close - max(close) OVER w) / nullif(max(close) OVER w, 0) * 100 AS drawdown_pct
+  FROM loaded l WINDOW w AS (PARTITION BY index_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+kpis AS (SELECT k.* FROM kpi_summary k JOIN chosen c ON c.index_name = k.index_name WHERE k.period = '1Y')
+SELECT 'kpi' AS visual, index_name, 'avg_daily_return' AS point, avg_daily_return AS value FROM kpis
+UNION ALL SELECT 'kpi', index_name, 'daily_volatility', daily_volatility FROM kpis
+UNION ALL SELECT 'kpi', index_name, 'cagr', cagr FROM kpis
+UNION ALL SELECT 'kpi', index_name, 'sharpe_annualized', sharpe_annualized FROM kpis
+UNION ALL SELECT 'kpi', index_name, 'max_drawdown_pct', max_drawdown_pct FROM kpis
+UNION ALL SELECT 'close', index_name, strftime(date, '%Y-%m-%d'), close FROM rows
+UNION ALL SELECT 'volatility', index_name, strftime(date, '%Y-%m-%d'), volatility_30d FROM rows
+UNION ALL
+SELECT 'drawdown', r.index_name, strftime(r.date, '%Y-%m-%d'), p.drawdown_pct
+FROM rows r JOIN peaks p ON p.index_name = r.index_name AND p.date = r.date
+UNION ALL
+SELECT 'monthly_return', index_name, strftime(date, '%Y-%m'),
+  round(CAST(sum(daily_return) AS DECIMAL(28,10)), 4)::DOUBLE
+FROM rows GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'correlation', a.index_name, b.index_name,
+  round(CAST(CASE WHEN isnan(corr(a.daily_return, b.daily_return)) THEN NULL
+                  ELSE corr(a.daily_return, b.daily_return) END AS DECIMAL(28,10)), 4)::DOUBLE
+FROM rows a JOIN rows b ON b.date = a.date GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'distribution', NULL, CAST(CAST(floor(daily_return / 0.005) AS BIGINT) AS VARCHAR), CAST(count(*) AS DOUBLE)
+FROM mine WHERE period = '5Y' AND daily_return IS NOT NULL GROUP BY 1, 2, 3
+"""

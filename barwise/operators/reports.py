@@ -7,6 +7,9 @@ highlight, severity) so any front end can render them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import chain
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +34,23 @@ def monthly_summary(named_ti: DataFrame) -> DataFrame:
     )
 
 
+SUMMARY_FIGURES = ("avg_volatility", "avg_daily_return", "total_monthly_return")
+
+
+def report_restatements(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Months of a published ``monthly_summary`` whose figures differ in the current one.
+
+    Every figure is returned as published (``old_``) and as it is now (``new_``).
+    NULL against a value is a difference. Months that only one of the two has
+    are not restatements.
+    """
+    old = published.select("index_name", "month", *[F.col(c).alias(f"old_{c}") for c in SUMMARY_FIGURES])
+    new = current.select("index_name", "month", *[F.col(c).alias(f"new_{c}") for c in SUMMARY_FIGURES])
+    both = [(f"old_{c}", f"new_{c}") for c in SUMMARY_FIGURES]
+    same = reduce(and_, (F.col(o).eqNullSafe(F.col(n)) for o, n in both))
+    return old.join(new, ["index_name", "month"]).where(~same).select("index_name", "month", *chain(*both))
+
+
 def heatmap_months(summary: DataFrame) -> list[str]:
     """Sorted ``yyyy-MM`` labels present in ``summary``.
 

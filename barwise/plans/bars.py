@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.config import END_DATE, REVISION_AS_OF, START_DATE
-from barwise.operators import cleaning, incremental, indicators
+from barwise.operators import cleaning, incremental, indicators, refetch
 from barwise.sources import vendor
 from barwise.sources.csv_bars import read_bars_csv, write_bars_csv
 from barwise.sources.feature_store import FeatureStore
@@ -42,6 +42,11 @@ def ingest_bars(spark: SparkSession, root: str) -> DataFrame:
     return materialize(_raw(spark, root), run_path(spark, "raw_bars"), partition_by="index_name")
 
 
+def refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Date ranges that the vendor should be asked for again, per configured series."""
+    return refetch.refetch_plan(_raw(spark, root), read_table(spark, root, "index_tickers"))
+
+
 def merge_bar_fetches(spark: SparkSession, root: str) -> DataFrame:
     """Upsert every fetch into the ticker/date bar table; a rerun changes nothing.
 

@@ -55,7 +55,7 @@ class Star:
         """Indicator facts with the close of the same id and date, named by the dimension."""
         prices = self.ohlcv.select("index_id", "date", "close")
         return self.named_ti().join(prices, ["index_id", "date"]).select(
-            "index_name", "index_id", "date", "close", "daily_return", "volatility_30d"
+            "index_name", "index_id", "date", "close", "daily_return", "volatility_30d", "rsi_signal"
         )
 
 

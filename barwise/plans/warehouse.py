@@ -8,12 +8,17 @@ replacing earlier output.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.config import END_DATE, REPORT_PUBLISHED, START_DATE
 from barwise.operators import analytics, correlation, dashboard, reports, warehouse
-from barwise.plans.star import Star, star_key, stored_star
-from barwise.sources.storage import job_path, materialize, run_path
+from barwise.plans.star import INPUT_TABLES, Star, star_key, stored_star
+from barwise.sources.storage import files_key, job_path, materialize, run_path
 from barwise.sources.tables import Inputs
 
 
@@ -199,6 +204,37 @@ def key_findings(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.key_findings(pairs, summary, named_ti, drawdowns)
 
 
+def dashboard_selection(
+    spark: SparkSession, root: str, names: Sequence[str] | None = None, period: str = "1Y", country: str = "US"
+) -> DataFrame:
+    """The whole dashboard for the given index names; by default, for all indexes of ``country``."""
+    star = _star(spark, root)
+    if names is None:
+        chosen = star.dim.where(F.col("country") == country)
+    else:
+        chosen = spark.createDataFrame([(n,) for n in names], "index_name string")
+    return dashboard.dashboard_selection(star.loaded(), chosen, period)
+
+
+def rsi_crossover_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rsi_crossover_outcomes(_star(spark, root).loaded())
+
+
+def report_restatements(spark: SparkSession, root: str, published: dt.datetime = REPORT_PUBLISHED) -> DataFrame:
+    """Monthly figures that fetches since ``published`` have changed.
+
+    The report is rebuilt from the fetches that had arrived by then and compared
+    with the one from all fetches; configuration and dimension are today's.
+    """
+    inputs = Inputs.read(spark, root)
+    known = replace(inputs, fetches=inputs.fetches.where(F.col("fetched_at") < F.lit(published)))
+    key = files_key(spark, root, INPUT_TABLES, START_DATE, END_DATE, published)
+    then = stored_star(spark, known, job_path(spark, "star", key))
+    return reports.report_restatements(
+        reports.monthly_summary(then.named_ti()), reports.monthly_summary(_star(spark, root).named_ti())
+    )
+
+
 def report_datasets(star: Star) -> dict[str, DataFrame]:
     """The five report datasets, by their published names."""
     named_ti = star.named_ti()
