@@ -293,6 +293,26 @@ def _extreme(df: DataFrame, finding: str, value: Column, subject: Column, period
     )
 
 
+def _extreme_pairs(pairs: DataFrame) -> DataFrame:
+    """The most and the least correlated pair from one pass; ties to the smallest subject."""
+    found = pairs.where(F.col("correlation").isNotNull()).select(
+        F.col("correlation").alias("v"), F.concat_ws(" / ", "index_a", "index_b").alias("s")
+    )
+    ends = found.agg(
+        F.min(F.struct((-F.col("v")).alias("o"), "s", "v")).alias("most"), F.min(F.struct("v", "s")).alias("least")
+    )
+    rows = [
+        F.struct(
+            F.lit(f"{end}_correlated_pair").alias("finding"),
+            F.col(f"{end}.s").alias("subject"),
+            F.lit(None).cast("string").alias("period"),
+            F.col(f"{end}.v").alias("value"),
+        )
+        for end in ("most", "least")
+    ]
+    return ends.select(F.inline(F.array(*rows)))
+
+
 def key_findings(
     pairs: DataFrame, summary: DataFrame, named_ti: DataFrame, drawdowns: DataFrame
 ) -> DataFrame:
@@ -301,14 +321,11 @@ def key_findings(
     ``pairs`` is the rounded pair correlation, ``summary`` the monthly
     summary, ``drawdowns`` the rounded drawdown series.
     """
-    pair_name = F.concat_ws(" / ", "index_a", "index_b")
-    no_period = F.lit(None).cast("string")
     yearly = named_ti.groupBy("index_name", F.year("date").alias("year")).agg(
         round_half_away(F.sum("daily_return"), 4).alias("total")
     )
     parts = [
-        _extreme(pairs, "most_correlated_pair", F.col("correlation"), pair_name, no_period, True),
-        _extreme(pairs, "least_correlated_pair", F.col("correlation"), pair_name, no_period, False),
+        _extreme_pairs(pairs),
         _extreme(
             summary, "worst_month", F.col("total_monthly_return"), F.col("index_name"),
             F.date_format("month", "yyyy-MM"), False,

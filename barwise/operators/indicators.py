@@ -9,10 +9,9 @@ over every earlier value, not a seeded Wilder average.  Spark has no
 exponentially weighted window, and a plain running sum of ``x * r**-i``
 overflows after a few thousand rows, so the sums are built in blocks of
 ``block`` rows: inside a block, ``x * r**-k`` (k = position in the block) is
-summed with an ordinary running window; the block before contributes its total
-scaled by ``r**block``.  Blocks further back weigh less than ``r**block``
-(about 1e-33 for period 14), far below double precision.  The common factor
-``r**k`` cancels in every ratio, so it is never applied.
+summed with an ordinary running window; the totals of all blocks before are
+carried on, scaled by ``r**block`` from each block to the next.  The common
+factor ``r**k`` cancels in every ratio, so it is never applied.
 
 While the price is flat the gain and loss sums decay together and RSI keeps
 its value; RSI is therefore evaluated on rows that moved and carried forward
@@ -42,7 +41,7 @@ RSI_BLOCK = 1024
 
 _WORK = (
     "_i", "_change", "_cnt", "_blk", "_zg", "_zl", "_zn",
-    "_pg", "_pl", "_pn", "_qg", "_ql", "_qn", "_ratio",
+    "_pg", "_pl", "_pn", "_before", "_ratio",
 )
 
 
@@ -58,11 +57,13 @@ def _full_window_std(c: str, n: int, w) -> Column:
     return F.when(F.count(c).over(frame) == n, F.stddev_samp(c).over(frame))
 
 
-def signal_label(rsi: Column) -> Column:
-    """Overbought above 70, Oversold below 30, Neutral otherwise; NULL for NULL."""
+def signal_label(
+    rsi: Column, overbought: float = RSI_OVERBOUGHT, oversold: float = RSI_OVERSOLD
+) -> Column:
+    """Overbought above one threshold, Oversold below the other, Neutral between; NULL for NULL."""
     return (
-        F.when(rsi > RSI_OVERBOUGHT, F.lit(OVERBOUGHT))
-        .when(rsi < RSI_OVERSOLD, F.lit(OVERSOLD))
+        F.when(rsi > overbought, F.lit(OVERBOUGHT))
+        .when(rsi < oversold, F.lit(OVERSOLD))
         .when(rsi.isNotNull(), F.lit(NEUTRAL))
     )
 
@@ -122,19 +123,24 @@ def indicator_frame(
         .orderBy("_i")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    prev_block = Window.partitionBy(key).orderBy("_blk").rangeBetween(-1, -1)
     sums = staged.select(
         "*",
         F.sum("_zg").over(in_block).alias("_pg"),
         F.sum("_zl").over(in_block).alias("_pl"),
         F.sum("_zn").over(in_block).alias("_pn"),
-        F.coalesce(F.sum("_zg").over(prev_block), F.lit(0.0)).alias("_qg"),
-        F.coalesce(F.sum("_zl").over(prev_block), F.lit(0.0)).alias("_ql"),
-        F.coalesce(F.sum("_zn").over(prev_block), F.lit(0.0)).alias("_qn"),
     )
-    num_g = F.col("_pg") + F.lit(r_block) * F.col("_qg")
-    num_l = F.col("_pl") + F.lit(r_block) * F.col("_ql")
-    den = F.col("_pn") + F.lit(r_block) * F.col("_qn")
+    # One entry per earlier block: the sums of its last row.
+    earlier = Window.partitionBy(key).orderBy("_blk").rangeBetween(Window.unboundedPreceding, -1)
+    total = F.when(k == block - 1, F.struct(F.col("_pg").alias("g"), F.col("_pl").alias("l"), F.col("_pn").alias("n")))
+    carried_on = F.aggregate(
+        F.collect_list(total).over(earlier),
+        F.struct(*[F.lit(0.0).alias(c) for c in "gln"]),
+        lambda before, one: F.struct(*[(before[c] * r_block + one[c]).alias(c) for c in "gln"]),
+    )
+    sums = sums.withColumn("_before", carried_on)
+    num_g = F.col("_pg") + F.lit(r_block) * F.col("_before.g")
+    num_l = F.col("_pl") + F.lit(r_block) * F.col("_before.l")
+    den = F.col("_pn") + F.lit(r_block) * F.col("_before.n")
     enough = F.col("_cnt") >= period
     with_avgs = sums.select(
         "*",
@@ -206,9 +212,17 @@ def rsi(clean: DataFrame, key: str = "index_name", period: int = RSI_PERIOD) ->
     return _series_columns(indicator_frame(clean, key, period), key, "rsi")
 
 
-def rsi_signal(clean: DataFrame, key: str = "index_name") -> DataFrame:
+def rsi_signal(
+    clean: DataFrame,
+    key: str = "index_name",
+    period: int = RSI_PERIOD,
+    overbought: float = RSI_OVERBOUGHT,
+    oversold: float = RSI_OVERSOLD,
+) -> DataFrame:
     """RSI zone label of every row."""
-    return _series_columns(indicator_frame(clean, key), key, "rsi_signal")
+    return rsi(clean, key, period).select(
+        key, "date", signal_label(F.col("rsi"), overbought, oversold).alias("rsi_signal")
+    )
 
 
 def with_indicators(clean: DataFrame, key: str = "index_name") -> DataFrame:

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.config import END_DATE, REPORT_PUBLISHED, START_DATE
-from barwise.operators import analytics, correlation, dashboard, reports, warehouse
+from barwise.functions.names import file_key
+from barwise.operators import analytics, cleaning, correlation, dashboard, indicators, reports, warehouse
 from barwise.plans.star import INPUT_TABLES, Star, star_key, stored_star
+from barwise.sources import vendor
 from barwise.sources.storage import files_key, job_path, materialize, run_path
 from barwise.sources.tables import Inputs
 
@@ -46,24 +48,23 @@ def upsert_index_dim(spark: SparkSession, root: str) -> DataFrame:
     return materialize(_star(spark, root).dim, run_path(spark, "indexes"))
 
 
+FACTS = ("daily_ohlcv", "technical_indicators")
+
+
 def load_daily_ohlcv(spark: SparkSession, root: str) -> DataFrame:
-    return write_warehouse(spark, _star(spark, root))["daily_ohlcv"]
+    return write_warehouse(spark, _star(spark, root), ["daily_ohlcv"])["daily_ohlcv"]
 
 
 def load_technical_indicators(spark: SparkSession, root: str) -> DataFrame:
-    return write_warehouse(spark, _star(spark, root))["technical_indicators"]
+    return write_warehouse(spark, _star(spark, root), ["technical_indicators"])["technical_indicators"]
 
 
-def write_warehouse(spark: SparkSession, star: Star, name: str = "warehouse") -> dict[str, DataFrame]:
-    """Write ``indexes``, then ``daily_ohlcv`` and ``technical_indicators``; return the read-backs.
-
-    Every table is replaced as a whole, so a rerun never appends a copy.
-    """
-    base = run_path(spark, name)
-    dim = materialize(star.dim, f"{base}/indexes")
-    ohlcv = materialize(star.ohlcv, f"{base}/daily_ohlcv")
-    ti = materialize(star.ti, f"{base}/technical_indicators")
-    return {"indexes": dim, "daily_ohlcv": ohlcv, "technical_indicators": ti}
+def write_warehouse(spark: SparkSession, star: Star, facts: Sequence[str] = FACTS) -> dict[str, DataFrame]:
+    """Write ``indexes``, then the fact tables that refer to it; return the rows read back by table."""
+    base = run_path(spark, "warehouse")
+    rows = dict(zip(FACTS, (star.ohlcv, star.ti)))
+    tables = {"indexes": star.dim} | {name: rows[name] for name in facts}
+    return {name: materialize(df, f"{base}/{name}") for name, df in tables.items()}
 
 
 def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
@@ -265,40 +266,43 @@ def report_bundle(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per series after each stage: raw, clean, features, loaded."""
-    from barwise.operators import cleaning, indicators
-    from barwise.sources import vendor
-
     inputs = Inputs.read(spark, root)
-    raw = vendor.ingest_bars(inputs.fetches, inputs.tickers)
-    clean = cleaning.clean_bars(raw)
-    features = indicators.compute_features(clean)
-    return stage_counts(raw, clean, features, inputs.meta)
+    return stage_counts(vendor.ingest_bars(inputs.fetches, inputs.tickers).checkpoint(), inputs.meta)
 
 
-def stage_counts(raw: DataFrame, clean: DataFrame, features: DataFrame, meta: DataFrame) -> DataFrame:
-    """Four rows per raw series: its row count at each stage, 0 where it has none."""
+def stage_counts(raw: DataFrame, meta: DataFrame) -> DataFrame:
+    """Four rows per raw series: its row count at each stage, 0 where it has none.
 
-    def count(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("index_name").agg(F.count(F.lit(1)).alias(name))
-
-    known = warehouse.series_identity(features, meta).select(
-        F.col("series").alias("index_name"), F.lit(True).alias("_known")
-    )
+    Rows that the warm-up trim drops are counted before it, so the indicators
+    are derived once for all stages.
+    """
+    judged = indicators.with_indicators(cleaning.clean_bars(raw))
+    days = judged.groupBy("index_name").agg(F.count(F.lit(1)).alias("clean"), F.count("sma_50").alias("features"))
+    known = meta.select("file_key", F.lit(True).alias("known"))
     wide = (
-        count(raw, "raw")
-        .join(count(clean, "clean"), "index_name", "left")
-        .join(count(features, "features"), "index_name", "left")
-        .join(known, "index_name", "left")
-        .select(
-            "index_name",
-            F.col("raw"),
-            F.coalesce("clean", F.lit(0)).alias("clean"),
-            F.coalesce("features", F.lit(0)).alias("features"),
-            F.when(F.col("_known"), F.coalesce("features", F.lit(0))).otherwise(F.lit(0)).alias(
-                "loaded"
-            ),
-        )
+        raw.groupBy("index_name")
+        .agg(F.count(F.lit(1)).alias("raw"))
+        .join(days, "index_name", "left")
+        .withColumn("file_key", file_key("index_name"))
+        .join(known, "file_key", "left")
+        .withColumn("loaded", F.when(F.col("known"), F.col("features")))
+        .fillna(0, ["clean", "features", "loaded"])
     )
-    return wide.unpivot(
-        "index_name", ["raw", "clean", "features", "loaded"], "stage", "row_count"
-    ).select("index_name", "stage", F.col("row_count").cast("long").alias("row_count"))
+    return wide.unpivot("index_name", ["raw", "clean", "features", "loaded"], "stage", "row_count")
+
+
+# Reference SQL (DuckDB dialect) over the views of the stages and ``index_meta``.
+
+STAGE_ROW_COUNTS_SQL = """
+WITH series AS (
+  SELECT r.index_name, r.n AS raw, coalesce(c.n, 0) AS clean, coalesce(f.n, 0) AS features,
+    replace(replace(r.index_name, ' ', '_'), '/', '_') IN (SELECT file_key FROM index_meta) AS known
+  FROM (SELECT index_name, count(*) AS n FROM ingest_bars GROUP BY 1) r
+  LEFT JOIN (SELECT index_name, count(*) AS n FROM clean_bars GROUP BY 1) c ON c.index_name = r.index_name
+  LEFT JOIN (SELECT index_name, count(*) AS n FROM features GROUP BY 1) f ON f.index_name = r.index_name
+)
+SELECT index_name, 'raw' AS stage, raw AS row_count FROM series
+UNION ALL SELECT index_name, 'clean', clean FROM series
+UNION ALL SELECT index_name, 'features', features FROM series
+UNION ALL SELECT index_name, 'loaded', CASE WHEN known THEN features ELSE 0 END FROM series
+"""

@@ -10,6 +10,7 @@ import datetime as dt
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from barwise.operators import indicators
 
@@ -107,3 +108,29 @@ def test_rsi_examples(spark):
     assert falling[14:] == [0.0] * (60 - 14)
     flat = rsi_of([5.0] * 30)
     assert flat == [None] * 30
+
+
+def test_weighted_means_over_a_long_flat_run(spark):
+    rng = np.random.default_rng(5)
+    moves = rng.normal(0, 1, 5000)
+    moves[1000:4000] = 0.0
+    closes = [float(c) for c in 1000 + np.cumsum(moves)]
+    day = dt.date(2000, 1, 1)
+    clean = spark.createDataFrame(
+        [("s", day + dt.timedelta(days=i), c) for i, c in enumerate(closes)], "index_name string, date date, close double"
+    )
+    found = indicators.ewm_mean(clean).orderBy("date").collect()
+    gain = loss = weight = 0.0
+    for i, row in enumerate(found[1:], 1):
+        change = closes[i] - closes[i - 1]
+        gain, loss, weight = (x * 13 / 14 + y for x, y in ((gain, max(change, 0.0)), (loss, max(-change, 0.0)), (weight, 1.0)))
+        if i >= 14:
+            assert math.isclose(row["avg_gain"], gain / weight, rel_tol=1e-9)
+            assert math.isclose(row["avg_loss"], loss / weight, rel_tol=1e-9)
+
+
+def test_rsi_thresholds_are_exclusive_and_can_be_chosen(spark):
+    values = spark.createDataFrame([(70.0,), (70.1,), (30.0,), (29.9,), (None,)], "rsi double")
+    label = lambda **limits: [r[0] for r in values.select(indicators.signal_label(F.col("rsi"), **limits)).collect()]
+    assert label() == ["Neutral", "Overbought", "Neutral", "Oversold", None]
+    assert label(overbought=60.0, oversold=20.0) == ["Overbought", "Overbought", "Neutral", "Neutral", None]
