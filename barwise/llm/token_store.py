@@ -10,6 +10,7 @@ Shards are rows of a Parquet table and hold consecutive documents by doc_id.
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 from collections.abc import Iterator
@@ -27,15 +28,22 @@ from barwise.llm.scratch import written
 from barwise.llm.textbatch import DOUBLE_SPACE, WordMemo, text_slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+#: How a byte-level vocabulary writes a space.
+SPACE = "Ġ"
+MEMO_WORDS = 1_000_000
 END_ID = 0
 SHARD_IDS = 1_000_000
-#: A pair is replaced from this many occurrences on, so many kinds of pairs at a time.
-LEAST_COUNT, PAIRS_AT_ONCE = 32, 2048
-#: Replacing stops when it shortens a shard by less than this part.
-LEAST_GAIN = 0.02
+#: A pair is frequent from this many occurrences on; so many kinds of pairs are replaced at a time.
+LEAST_COUNT, PAIRS_AT_ONCE = 32, 8192
+#: Texts that each task encodes, in characters, so that most words have been seen before.
+PART_CHARS = 200_000_000
+#: Words that are joined to one text before they are encoded.
+WORDS_JOINED = 256
+#: Bins in which pairs are counted by a hash before the frequent ones are told apart.
+BINS, MIX = 20, (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 SHARD = (
     "part int, shard int, first_doc long, n_ids long, doc_ids binary, ends binary, first_symbol int,"
-    " pairs binary, lengths binary, body binary"
+    " width int, pairs binary, lengths binary, body binary"
 )
 
 
@@ -51,13 +59,25 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.words = WordMemo(lambda words: self._encode([" " + w for w in words]))
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins_word[[i for token, i in vocabulary.items() if token[0] == SPACE]] = True
+        self.words = WordMemo(self._encode_words, MEMO_WORDS)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         joined = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
         return [joined[a:b] for a, b in pairwise((np.cumsum([0, *map(len, ids)]) * 4).tolist())]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words after a space. Many are encoded as one text, which is cut where a token begins with a space."""
+        texts = [" " + " ".join(words[i : i + WORDS_JOINED]) for i in range(0, len(words), WORDS_JOINED)]
+        joined = b"".join(self._encode(texts))
+        starts = np.flatnonzero(self.begins_word[np.frombuffer(joined, "<u4")])
+        if len(starts) != len(words):  # a word that holds or ends with other white space
+            return self._encode([" " + w for w in words])
+        return [joined[a:b] for a, b in pairwise([*(starts * 4).tolist(), len(joined)])]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         words = [[t] if DOUBLE_SPACE.search(t) else t.split(" ") for t in texts]
@@ -68,45 +88,59 @@ class TextEncoder:
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, first_symbol: int) -> dict[str, np.ndarray]:
-    """Replace frequent pairs; ``ends`` are the ends of documents, which no pair crosses."""
+    """Replace pairs until none is frequent; ``ends`` are the ends of documents, which no pair crosses."""
     body = ids.astype(np.uint32)
     joins = np.ones(len(body), bool)  # whether the next symbol belongs to the same document
     joins[ends - 1] = False
     pairs, lengths = np.zeros((0, 2), np.uint32), np.zeros(0, np.uint32)
-    while len(pairs) + PAIRS_AT_ONCE <= 65536 - first_symbol:
-        codes = (body[:-1] << np.uint32(16)) | body[1:]
-        codes[~joins[:-1]] = np.uint32(0xFFFFFFFF)
+    while True:
+        bins = _bins(body[:-1], body[1:])
+        often = np.bincount(bins[joins[:-1]], minlength=1 << BINS) >= LEAST_COUNT
+        at = np.flatnonzero(often[bins] & joins[:-1])
+        codes = body[at].astype(np.uint64) << np.uint64(32) | body[at + 1]
         kinds, counts = np.unique(codes, return_counts=True)
-        often = (counts >= LEAST_COUNT) & (kinds != 0xFFFFFFFF)
-        kinds, counts = kinds[often], counts[often]
-        kinds = np.sort(kinds[np.argsort(-counts, kind="stable")[:PAIRS_AT_ONCE]])
+        kinds, counts = kinds[counts >= LEAST_COUNT], counts[counts >= LEAST_COUNT]
         if not len(kinds):
             break
-        at = _places(codes, kinds)
-        new = np.searchsorted(kinds, codes[at]).astype(np.uint32)
+        kinds = np.sort(kinds[np.argsort(-counts, kind="stable")[:PAIRS_AT_ONCE]])
+        new = np.minimum(np.searchsorted(kinds, codes), len(kinds) - 1)
+        found = kinds[new] == codes
+        at, new = at[found], new[found]
+        kept = _apart(at)
+        at, new = at[kept], new[kept]
         size, symbol = len(body), first_symbol + len(pairs)
-        body[at], joins[at] = new + np.uint32(symbol), joins[at + 1]
+        body[at], joins[at] = new + symbol, joins[at + 1]
         stays = np.ones(size, bool)
         stays[at + 1] = False
         body, joins = body[stays], joins[stays]
-        both = np.stack([kinds >> np.uint32(16), kinds & np.uint32(0xFFFF)], 1)
+        both = np.stack([kinds >> np.uint64(32), kinds & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         lengths = np.concatenate([lengths, _lengths(both, lengths, first_symbol).sum(1).astype(np.uint32)])
         pairs = np.concatenate([pairs, both])
-        if len(at) < LEAST_GAIN * size:
-            break
-    return {"pairs": pairs.astype("<u2"), "lengths": lengths, "body": body.astype("<u2"), "ends": np.flatnonzero(~joins) + 1}
+    return {"pairs": pairs, "lengths": lengths, "body": body, "ends": np.flatnonzero(~joins) + 1}
+
 
+def _bins(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A bin for each pair, equal for equal pairs."""
+    return ((left * MIX[0] + right * MIX[1]) >> np.uint64(64 - BINS)).astype(np.int64)
 
-def _places(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-    """Where one of ``kinds`` stands, from left to right and without overlaps."""
-    slot = lambda c: (c * np.uint32(2654435761)) >> np.uint32(12)
-    marked = np.zeros(1 << 20, bool)
-    marked[slot(kinds)] = True
-    at = np.flatnonzero(marked[slot(codes)])
-    at = at[kinds[np.minimum(np.searchsorted(kinds, codes[at]), len(kinds) - 1)] == codes[at]]
+
+def _apart(at: np.ndarray) -> np.ndarray:
+    """Which of the ascending places to take, from left to right, so that no two are neighbours."""
     order = np.arange(len(at))
     begins = np.r_[True, np.diff(at) > 1][: len(at)]
-    return at[(order - np.maximum.accumulate(np.where(begins, order, 0))) % 2 == 0]
+    return (order - np.maximum.accumulate(np.where(begins, order, 0))) % 2 == 0
+
+
+def packed(symbols: np.ndarray, width: int) -> bytes:
+    """``width`` bytes a symbol: the lowest byte of every symbol first, then the next one of each."""
+    return np.ascontiguousarray(symbols.astype("<u4").view(np.uint8).reshape(-1, 4).T[:width]).tobytes()
+
+
+def unpacked(data: bytes, width: int) -> np.ndarray:
+    """The symbols that ``packed`` stored."""
+    symbols = np.zeros((len(data) // width, 4), np.uint8)
+    symbols[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return symbols.view("<u4").ravel()
 
 
 def _lengths(symbols: np.ndarray, lengths: np.ndarray, first_symbol: int) -> np.ndarray:
@@ -134,9 +168,9 @@ class Shard:
         self.first_symbol = row["first_symbol"]
         self.doc_ids = np.frombuffer(row["doc_ids"], "<i8")
         self.ends = np.frombuffer(row["ends"], "<u4").astype(np.int64)
-        self.pairs = np.frombuffer(row["pairs"], "<u2").reshape(-1, 2)
         self.lengths = np.frombuffer(row["lengths"], "<u4")
-        self.body = np.frombuffer(row["body"], "<u2")
+        self.pairs = unpacked(row["pairs"], row["width"]).reshape(-1, 2)
+        self.body = unpacked(row["body"], row["width"])
 
     def id_ends(self) -> np.ndarray:
         """Where each document ends, counted in ids, without decoding any."""
@@ -161,7 +195,7 @@ def write_shards(docs: DataFrame, tokenizer_file: str, name: str = "token-shards
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition)
-        symbols = encoder.tokenizer.get_vocab_size()
+        symbols = len(encoder.begins_word)
         part, end = TaskContext.get().partitionId(), np.array([END_ID], "<u4").tobytes()
         doc_ids, held, size, shards = [], [], 0, 0
 
@@ -170,7 +204,9 @@ def write_shards(docs: DataFrame, tokenizer_file: str, name: str = "token-shards
             found = compress(ids, np.cumsum([len(h) // 4 for h in held]), symbols)
             row = {"part": part, "shard": shards, "first_doc": doc_ids[0], "n_ids": len(ids), "first_symbol": symbols}
             row |= {"doc_ids": np.array(doc_ids, "<i8").tobytes(), "ends": found["ends"].astype("<u4").tobytes()}
-            row |= {k: found[k].tobytes() for k in ("pairs", "lengths", "body")}
+            width = -(-(symbols + len(found["pairs"])).bit_length() // 8)
+            row |= {"width": width, "lengths": found["lengths"].astype("<u4").tobytes()}
+            row |= {k: packed(found[k].ravel(), width) for k in ("pairs", "body")}
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
@@ -187,7 +223,10 @@ def write_shards(docs: DataFrame, tokenizer_file: str, name: str = "token-shards
 
     kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
     schema = pa.schema([(n, kinds[k]) for n, k in map(str.split, SHARD.split(", "))])
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    chars = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(chars / PART_CHARS))
+    ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
     return written(ordered.mapInArrow(run, SHARD), name)
 
 

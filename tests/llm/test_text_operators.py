@@ -89,6 +89,20 @@ def test_compression_round_trip_and_random_access():
     assert (token_store.expand(part, found["pairs"], 10) == ids[1000:1301]).all()
 
 
+@pytest.mark.parametrize("vocabulary", [300, 100_000, 20_000_000])
+def test_ids_of_any_size_are_stored_whole(vocabulary):
+    draw = np.random.default_rng(vocabulary)
+    phrases = [draw.integers(vocabulary, size=9) for _ in range(40)]
+    ids = np.concatenate([phrases[i] for i in draw.integers(40, size=5000)]).astype(np.uint32)
+    found = token_store.compress(ids, np.array([20_000, len(ids)]), vocabulary)
+    width = -(-(vocabulary + len(found["pairs"])).bit_length() // 8)
+    pairs, body = (token_store.unpacked(token_store.packed(found[k].ravel(), width), width) for k in ("pairs", "body"))
+    assert (token_store.expand(body, pairs.reshape(-1, 2), vocabulary) == ids).all()
+    left, right = body[:-1].astype(np.uint64), body[1:]
+    left, right = (np.delete(x, found["ends"][0] - 1) for x in (left, right))
+    assert np.unique(left << np.uint64(32) | right, return_counts=True)[1].max() < 2 * token_store.LEAST_COUNT
+
+
 def test_exact_duplicates(docs, none, texts):
     groups = defaultdict(list)
     for i, text in enumerate(texts):
