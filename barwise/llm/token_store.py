@@ -10,7 +10,6 @@ Shards are rows of a Parquet table and hold consecutive documents by doc_id.
 
 from __future__ import annotations
 
-import math
 import os
 import zlib
 from collections.abc import Iterator
@@ -30,17 +29,14 @@ from barwise.llm.textbatch import DOUBLE_SPACE, WordMemo, text_slices
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: How a byte-level vocabulary writes a space.
 SPACE = "Ġ"
-MEMO_WORDS = 1_000_000
 END_ID = 0
 SHARD_IDS = 1_000_000
 #: A pair is frequent from this many occurrences on; so many kinds of pairs are replaced at a time.
 LEAST_COUNT, PAIRS_AT_ONCE = 32, 8192
-#: Texts that each task encodes, in characters, so that most words have been seen before.
-PART_CHARS = 200_000_000
 #: Words that are joined to one text before they are encoded.
 WORDS_JOINED = 256
 #: Bins in which pairs are counted by a hash before the frequent ones are told apart.
-BINS, MIX = 20, (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
+BINS, MIX = 20, (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77))
 SHARD = (
     "part int, shard int, first_doc long, n_ids long, doc_ids binary, ends binary, first_symbol int,"
     " width int, pairs binary, lengths binary, body binary"
@@ -62,7 +58,7 @@ class TextEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.begins_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.begins_word[[i for token, i in vocabulary.items() if token[0] == SPACE]] = True
-        self.words = WordMemo(self._encode_words, MEMO_WORDS)
+        self.words = WordMemo(self._encode_words)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -121,7 +117,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_symbol: int) -> dict[str,
 
 def _bins(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A bin for each pair, equal for equal pairs."""
-    return ((left * MIX[0] + right * MIX[1]) >> np.uint64(64 - BINS)).astype(np.int64)
+    return ((left * MIX[0] + right * MIX[1]) >> np.uint32(32 - BINS)).astype(np.int64)
 
 
 def _apart(at: np.ndarray) -> np.ndarray:
@@ -223,10 +219,7 @@ def write_shards(docs: DataFrame, tokenizer_file: str, name: str = "token-shards
 
     kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
     schema = pa.schema([(n, kinds[k]) for n, k in map(str.split, SHARD.split(", "))])
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    chars = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(chars / PART_CHARS))
-    ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return written(ordered.mapInArrow(run, SHARD), name)
 
 
