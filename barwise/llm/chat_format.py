@@ -47,13 +47,18 @@ def text_parts(text: Column) -> Column:
 
 
 def _visited(parts: Column) -> Column:
-    """Each part as it stands in the content; two texts in a row are told apart."""
+    """Each part as it stands in the content; two texts in a row are told apart.
+
+    A part of no known kind is an error: it can neither be left out nor become a control string.
+    """
 
     def visit(part: Column, i: Column) -> Column:
         follows = (i > 0) & (F.get(parts, i - 1)["kind"] == "text")
         own = escape(F.coalesce(part["text"], F.lit("")))
         text = F.concat(F.when(follows, NEXT_TEXT).otherwise(""), own)
-        return F.when(part["kind"] == "text", text).otherwise(F.concat(F.lit("<|"), part["kind"], F.lit("|>")))
+        unknown = F.raise_error(F.concat(F.lit("unknown kind of part: "), F.coalesce(part["kind"], F.lit("null"))))
+        placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
+        return F.when(part["kind"] == "text", text).when(part["kind"].isin(*EXPANDED), placeholder).otherwise(unknown)
 
     return F.array_join(F.transform(parts, visit), "")
 
@@ -74,7 +79,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     code points of each turn and its content, whether the loss covers the
     content, and its attachments if parts can have any. Turns of the same
     number are ordered by role and content; repeated rows are repeated turns. A
-    null role or text counts as empty. A conversation is one string and so
+    null role or text counts as empty; a part whose kind is null or not text,
+    image, audio or document is an error. A conversation is one string and so
     must fit into a task; its offsets are summed by a window, in linear time.
     """
     role = F.coalesce("role", F.lit(""))

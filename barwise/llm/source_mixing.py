@@ -158,15 +158,17 @@ def with_position(docs: DataFrame) -> DataFrame:
     """Add each row's position, from 0, in the order in which ``docs`` was written.
 
     ``docs`` is what Spark reads from a folder that it wrote. Large files are
-    read first, so the order of rows read is not the order written.
+    read first, so the order of rows read is not the order written. A column
+    ``position`` that ``docs`` has itself is replaced.
     """
-    rows = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row_index"))
+    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "position"]).alias("row")
+    rows = docs.select(kept, F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row_index"))
     number = [F.regexp_extract("file", pattern, 1).cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
     earlier = Window.orderBy(*number).rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
     files = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     placed = rows.join(F.broadcast(files), "file")
-    return placed.select(*docs.columns, (F.col("before") + F.col("row_index")).alias("position"))
+    return placed.select("row.*", (F.col("before") + F.col("row_index")).alias("position"))
 
 
 def mixing_order(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from itertools import islice
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -168,6 +169,14 @@ def test_chat_attachments(spark):
     assert [tuple(a) for a in found["turns"][0]["attachments"]] == [("image", "i1", 4)]
 
 
+@pytest.mark.parametrize("kind", [None, "im_end", "video"])
+def test_parts_of_unknown_kinds_are_refused(spark, kind):
+    parts = [("text", "see", None, None, None, None, None), (kind, "lost", None, None, None, None, None)]
+    rows = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts {chat_format.PARTS}")
+    with pytest.raises(Exception, match="unknown kind of part"):
+        chat_format.format_conversations(rows).collect()
+
+
 @pytest.mark.parametrize(
     "weights", [[5.0, 3.0, 0.01], [0.3, *[0.7 / 19] * 19], [0.33, *[0.67 / 199] * 199], [i**0.5 for i in range(1, 1200)]]
 )
@@ -219,7 +228,8 @@ def test_encoded_texts_keep_the_order_of_the_mixture(spark, tmp_path, monkeypatc
     monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(folder(byte_bpe.RANK_FILE)))
     # Later files are larger, and Spark reads the largest first.
     rows = [(i, f"{i} " * (1 + i * i), "en", "s", "r", "l") for i in range(40)]
-    mixture = spark.createDataFrame(rows, COLUMNS).repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id")
+    clashing = {c: F.lit(7) for c in ("file", "row_index", "position", "row", "before")}
+    mixture = spark.createDataFrame(rows, COLUMNS).withColumns(clashing).repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id")
     mixture.write.option("maxRecordsPerFile", 3).parquet(f"{tmp_path}/mixture")
     encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixture"), "")
     assert [(r["doc_id"], r["position"]) for r in encoded.collect()] == [(i, i) for i in range(40)]
