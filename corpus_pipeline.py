@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept. All but the last
 return the columns of documents; the last returns the encoded texts and their
-position in the mixture.
+position in the mixture. Null texts count as empty, rows that repeat a document
+stay or go with it, and documents may have any further columns.
 """
 
 from __future__ import annotations
@@ -39,7 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn texts into token ids, sorted by their position in the mixture."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
-    return byte_bpe.encode_documents(source_mixing.with_position(docs), rank_file, position="position").orderBy("position")
+    # Sorting looks at its input twice, so texts are sorted before they are encoded.
+    ordered = source_mixing.with_position(docs).orderBy("position")
+    return byte_bpe.encode_documents(ordered, rank_file, position="position")
 
 
 STAGES = [
