@@ -39,11 +39,6 @@ from barwise.functions.windows import running, series_window, trailing
 
 RSI_BLOCK = 1024
 
-_WORK = (
-    "_i", "_change", "_cnt", "_blk", "_zg", "_zl", "_zn",
-    "_pg", "_pl", "_pn", "_before", "_ratio",
-)
-
 
 def _full_window_mean(c: str, n: int, w) -> Column:
     """Mean of ``c`` over the last ``n`` rows; NULL unless all ``n`` are non-NULL."""

@@ -126,8 +126,8 @@ def bar_revisions(
     fetch overall and the latest fetch before ``as_of``.  The raw bars are
     the former, as ``ingest_bars`` returns them; a bar changed when it had no
     earlier fetch or any value differs (NULL against a value counts), and the
-    changed series come back as ``index_name, first_changed``.  Both outputs
-    read the same shuffle.
+    changed series come back as ``index_name, first_changed``.  The result of
+    the aggregation is kept in the checkpoint folder, where both outputs read it.
     """
     universe = tickers.select("index_name", "ticker")
     wanted = fetches.where(_in_range(start, end)).join(
@@ -138,7 +138,7 @@ def bar_revisions(
         *[F.max_by(nan_to_null(c), "fetched_at").alias(f"new_{c}") for c in BAR_VALUES],
         *[F.max_by(nan_to_null(c), before).alias(f"old_{c}") for c in BAR_VALUES],
         F.max(before).alias("old_fetched_at"),
-    )
+    ).checkpoint()
     raw = series_bars(
         both.select("ticker", "date", *[F.col(f"new_{c}").alias(c) for c in BAR_VALUES]),
         universe,
