@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from barwise.config import END_DATE, REVISION_AS_OF, START_DATE
 from barwise.operators import cleaning, incremental, indicators, refetch
 from barwise.sources import vendor
+from barwise.sources.bar_table import BarTable
 from barwise.sources.csv_bars import read_bars_csv, write_bars_csv
 from barwise.sources.feature_store import FeatureStore
-from barwise.sources.storage import job_path, materialize, run_path
+from barwise.sources.storage import input_scope, job_path, materialize, run_path
 from barwise.sources.tables import Inputs, read_table
 
 
@@ -48,22 +49,10 @@ def refetch_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_bar_fetches(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert every fetch into the ticker/date bar table; a rerun changes nothing.
-
-    The stored table (if any) is merged with the fetches and the result is
-    written as a new version, so the table read by the merge is never the one
-    being overwritten.
-    """
-    from barwise.schemas import BAR_TABLE
-    from barwise.sources.storage import VersionedTable, input_scope
-
-    table = VersionedTable(spark, job_path(spark, "bar_table", input_scope(root)), BAR_TABLE)
-    current = table.latest_version()
-    stored = table.read(current) if current is not None else None
-    merged = vendor.merge_bar_fetches(read_table(spark, root, "bar_fetches"), stored)
-    version = 0 if current is None else current + 1
-    table.commit(merged, version)
-    return table.read(version)
+    """Upsert every fetch into the stored ticker/date bar table; a rerun changes nothing."""
+    table = BarTable(spark, job_path(spark, "latest_bars", input_scope(root)))
+    table.upsert(read_table(spark, root, "bar_fetches"))
+    return table.read()
 
 
 def drop_empty_bars(spark: SparkSession, root: str) -> DataFrame:

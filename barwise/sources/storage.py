@@ -1,4 +1,4 @@
-"""Where jobs keep their outputs, and versioned tables.
+"""Where jobs keep their outputs, and tables that are changed in parts.
 
 Job outputs live under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), read from the session.  The library never invents
@@ -75,46 +75,63 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-class VersionedTable:
-    """A table written as immutable versions plus an append-only commit log.
+class PartedTable:
+    """A stored table in parts, of which a change rewrites only those it touches.
 
-    Version ``n`` is written to ``<root>/v=<n>`` and then recorded in
-    ``<root>/_commits``.  Readers take the greatest committed version, so a
-    half-written version is never visible.  Rewriting a version that failed
-    before its commit is safe, which makes a retried batch idempotent.
+    ``part`` declares the column that tells the parts apart, such as ``month date``.
+    The new content of all touched parts is written beside the table before
+    it takes the place of the old one. If a run ends in between, ``recover``
+    finishes the change, so nothing stored is lost.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def _commits(self) -> DataFrame | None:
-        path = f"{self.root}/_commits"
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path)
-
-    def latest_version(self, below: int | None = None) -> int | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        if below is not None:
-            commits = commits.where(F.col("version") < below)
-        row = commits.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
-
-    def read(self, version: int | None = None) -> DataFrame:
-        if version is None:
-            version = self.latest_version()
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part: str):
+        self.spark, self.root, self.part = spark, root.rstrip("/"), part.split()[0]
+        self.schema = T.StructType([*schema.fields, *T.StructType.fromDDL(part).fields])
 
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        log = self.spark.createDataFrame([(version,)], "version long")
-        log.write.mode("append").parquet(f"{self.root}/_commits")
+    def read(self) -> DataFrame:
+        """All rows, with the column of their part."""
+        if not path_exists(self.spark, f"{self.root}/rows"):
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.root}/rows")
+        return rows.where(F.col(self.schema[0].name).isNotNull())
+
+    def rewrite(self, rows: DataFrame, parts: list) -> None:
+        """Make ``rows`` the whole content of ``parts``, the values of the parts that change.
+
+        The first column of a row must not be null.
+        """
+        # An overwrite leaves parts alone that get no row, so each gets one that reads leave out.
+        holders = self.spark.createDataFrame([(p,) for p in parts], T.StructType([self.schema[self.part]]))
+        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema[:-1]]
+        content = rows.select(self.schema.names).unionByName(holders.select(*empty, self.part))
+        content.write.mode("overwrite").parquet(f"{self.root}/change")
+        self._mark(True)
+        self._put_in_place()
+
+    def recover(self) -> None:
+        """Finish a change that an earlier run left half in place. Call this before reading what to change."""
+        marks = f"{self.root}/unfinished"
+        if path_exists(self.spark, marks) and not self.spark.read.parquet(marks).where("unfinished").isEmpty():
+            self._put_in_place()
+
+    def _mark(self, unfinished: bool) -> None:
+        mark = self.spark.range(1).select(F.lit(unfinished).alias("unfinished"))
+        mark.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/unfinished")
+
+    def _put_in_place(self) -> None:
+        # Ranges keep small parts in one file each and share a large one among tasks.
+        order = [self.part, *self.schema.names[:2]]
+        (
+            self.spark.read.schema(self.schema)
+            .parquet(f"{self.root}/change")
+            .repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.part)
+            .parquet(f"{self.root}/rows")
+        )
+        self._mark(False)
 
 
 def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -1,105 +1,17 @@
-"""A bar table kept current from a stream of vendor fetches.
+"""The bar table kept current from a stream of vendor fetches.
 
-The table is keyed by ``(ticker, date)`` and holds the values of the fetch
-with the greatest ``fetched_at``.  "Latest fetch wins" is commutative and
-idempotent, so the table never needs the fetches in order: a fetch of any
-age replaces a stored one only when it is newer.
-
-Storage is a log of per-batch deltas plus compacted bases:
-
-* each micro-batch writes its fetches, pre-aggregated to one row per key,
-  to ``deltas/batch_id=<n>``, overwriting that folder.  A batch replayed after
-  a failure carries the same files (the file source's offset log fixes
-  them), so the replay rewrites the same delta and nothing is applied twice;
-* ``compact`` folds the deltas up to a batch into a new base version
-  (``base/v=<n>``) and records it in the base's commit log;
-* readers take the latest base and the deltas after it and merge them with
-  one ``max_by`` aggregation.
-
-No micro-batch rewrites the whole table, so a batch costs what it carries,
-not what is stored; the stream's own checkpoint records its progress in the
-session's shared checkpoint folder.
+Each micro-batch is applied to the stored table, which rewrites only the months
+with news. A batch that is replayed after a failure brings no news, so nothing is
+applied twice. The stream's own checkpoint records its progress.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barwise.schemas import BAR_FETCHES, BAR_TABLE
-from barwise.sources import vendor
-from barwise.sources.storage import VersionedTable, path_exists
-
-BAR_COLUMNS = [f.name for f in BAR_TABLE.fields]
-
-# Most tickers listed in one IN filter when reading part of the table.
-TICKER_LIST_LIMIT = 5_000
-
-
-class BarTable:
-    """The delta log and bases of one bar table under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.base = VersionedTable(spark, f"{self.root}/base", BAR_TABLE)
-
-    @property
-    def deltas_path(self) -> str:
-        return f"{self.root}/deltas"
-
-    def write_delta(self, fetches: DataFrame, batch_id: int) -> DataFrame:
-        """Write one batch of fetches as its delta (one row per key) and return it."""
-        # Sorted by ticker, so the row-group statistics let a read of some
-        # tickers skip the rest of the file.
-        delta = vendor.merge_bar_fetches(fetches).sortWithinPartitions("ticker", "date")
-        path = f"{self.deltas_path}/batch_id={batch_id}"
-        delta.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(BAR_TABLE).parquet(path)
-
-    def _deltas(self, after: int | None) -> DataFrame | None:
-        if not path_exists(self.spark, self.deltas_path):
-            return None
-        rows = self.spark.read.parquet(self.deltas_path)
-        if after is not None:
-            rows = rows.where(F.col("batch_id") > after)
-        return rows.select(*BAR_COLUMNS)
-
-    def read(self) -> DataFrame:
-        """The current table: latest base merged with the deltas after it."""
-        version = self.base.latest_version()
-        stored = self.base.read(version)
-        deltas = self._deltas(version)
-        if deltas is None:
-            return stored
-        return vendor.merge_bar_fetches(deltas, stored)
-
-    def read_tickers(self, tickers: DataFrame, max_listed: int = TICKER_LIST_LIMIT) -> DataFrame:
-        """The current bars of ``tickers`` (a one-column frame of ticker symbols).
-
-        Up to ``max_listed`` tickers become an IN filter that reaches the
-        parquet scan; beyond that the table is semi-joined instead.
-        """
-        names = [r[0] for r in tickers.limit(max_listed + 1).collect()]
-        if len(names) <= max_listed:
-            return self.read().where(F.col("ticker").isin(names))
-        return self.read().join(tickers, "ticker", "left_semi")
-
-    def compact(self, upto_batch: int) -> None:
-        """Fold the deltas of batches up to ``upto_batch`` into a new base version."""
-        version = self.base.latest_version()
-        if version is not None and version >= upto_batch:
-            return
-        deltas = self._deltas(version)
-        if deltas is None:
-            return
-        stored = self.base.read(version)
-        rows = self.spark.read.parquet(self.deltas_path).where(F.col("batch_id") <= upto_batch)
-        if version is not None:
-            rows = rows.where(F.col("batch_id") > version)
-        merged = vendor.merge_bar_fetches(rows.select(*BAR_COLUMNS), stored)
-        self.base.commit(merged, upto_batch)
+from barwise.schemas import BAR_FETCHES
+from barwise.sources.bar_table import BarTable
 
 
 def fetch_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -126,7 +38,7 @@ def start_bar_upsert(
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write_delta(batch, batch_id)
+        table.upsert(batch)
 
     writer = (
         fetch_stream(spark, source, max_files_per_trigger)

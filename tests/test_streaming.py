@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from barwise.schemas import BAR_FETCHES
-from barwise.streaming.bar_table import BarTable, start_bar_upsert
+from barwise.sources.bar_table import BarTable
+from barwise.sources.storage import PartedTable
+from barwise.streaming.bar_table import start_bar_upsert
 
 D = dt.date(2024, 3, 1)
 T0 = dt.datetime(2024, 3, 1, 21, 0)
@@ -25,7 +27,6 @@ def test_stream_upsert_survives_restart_and_late_fetches(spark, tmp_path):
     land(_rows((0, 10.0, 5), (1, 20.0, 5)))
     land(_rows((0, 11.0, 1)))  # an older fetch arriving late: must not win
     start_bar_upsert(spark, source, table, checkpoint, max_files_per_trigger=1).awaitTermination()
-    table.compact(upto_batch=0)
     land(_rows((1, 21.0, 9), (2, float("nan"), 9)))  # a revision and a NaN close
     start_bar_upsert(spark, source, table, checkpoint, max_files_per_trigger=1).awaitTermination()
     start_bar_upsert(spark, source, table, checkpoint).awaitTermination()  # nothing new: no change
@@ -33,6 +34,31 @@ def test_stream_upsert_survives_restart_and_late_fetches(spark, tmp_path):
     assert got == [(D, 10.0), (D + dt.timedelta(days=1), 21.0), (D + dt.timedelta(days=2), None)]
 
 
+def test_only_periods_with_news_are_rewritten(spark, tmp_path):
+    table = BarTable(spark, str(tmp_path / "table"), period="month")
+
+    def apply(*specs):
+        table.upsert(spark.createDataFrame(_rows(*specs), BAR_FETCHES))
+        return {p.parent.name: p.name for p in (tmp_path / "table" / "rows").glob("period=*/*.parquet")}
+
+    first = apply((0, 1.0, 5), (40, 2.0, 5))
+    assert apply((0, 9.0, 5), (40, 9.0, 4)) == first  # nothing is newer
+    second = apply((41, 3.0, 5))
+    assert second["period=2024-03-01"] == first["period=2024-03-01"]
+    assert second["period=2024-04-01"] != first["period=2024-04-01"]
+    assert sorted(r["close"] for r in table.read().collect()) == [1.0, 2.0, 3.0]
+
+
+def test_unfinished_change_is_finished(spark, tmp_path, monkeypatch):
+    table = BarTable(spark, str(tmp_path / "table"))
+    table.upsert(spark.createDataFrame(_rows((0, 1.0, 5)), BAR_FETCHES))
+    with monkeypatch.context() as stopped:  # a run that ends before its rows are in place
+        stopped.setattr(PartedTable, "_put_in_place", lambda self: None)
+        table.upsert(spark.createDataFrame(_rows((1, 2.0, 5)), BAR_FETCHES))
+    table.upsert(spark.createDataFrame(_rows((40, 3.0, 5)), BAR_FETCHES))
+    assert sorted(r["close"] for r in table.read().collect()) == [1.0, 2.0, 3.0]
+
+
 def test_alert_stream_retracts_and_adds_after_revisions(spark, tmp_path):
     from pyspark.sql import functions as F
 
