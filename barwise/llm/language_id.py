@@ -24,7 +24,8 @@ from barwise.llm.textbatch import WordSums, held_out, text_slices
 VOCABULARY_FILE = "piece_bpe_32k.model"
 #: The most frequent letters, whose transitions have a place for each state; those of others are listed.
 TABLE_LETTERS = 250
-LONGEST_RUN = 40
+#: Runs of letters that are worked out together; longer ones are parted or take a pass of their own.
+LONGEST_RUN = 20
 DOCUMENTS_PER_LANGUAGE, ROUNDS = 400, 3
 #: Expected count that every piece has beforehand, and the probability of an unknown letter.
 PRIOR_COUNT, UNKNOWN = 0.05, 1e-7
@@ -88,6 +89,25 @@ class Pieces:
                 piece = self.piece[state]
                 yield i, j, np.where(codes[:, i] == 0, 1, piece) if j == i + 1 else piece
 
+    def ending(self, codes: np.ndarray) -> np.ndarray:
+        """For each letter of one run, the pieces of 1, 2 and more letters that end with it, or 0."""
+        found = np.zeros((len(codes), min(self.longest, len(codes))), np.int32)
+        state = np.ones(len(codes), np.int32)
+        for d in range(found.shape[1]):
+            state = self.after(state[: len(codes) - d], codes[d:])
+            found[d:, d] = self.piece[state]
+        found[codes == 0, 0] = 1
+        return found
+
+    def parts(self, word: str) -> list[str]:
+        """A word cut wherever no piece reaches across, so no segmentation is lost."""
+        found = self.ending(self.codes([word])[0])
+        lengths = found.shape[1] - (found[:, ::-1] != 0).argmax(1)
+        starts = np.arange(1, len(word) + 1) - lengths  # of the longest piece that ends with each letter
+        least = np.minimum.accumulate(starts[::-1])[::-1]
+        edges = [*np.flatnonzero(least == np.arange(len(word))).tolist(), len(word)]
+        return [word[i:j] for i, j in zip(edges, edges[1:])]
+
 
 def forward(arcs: Iterator[tuple[int, int, np.ndarray]], n: int, length: int, prob: np.ndarray) -> np.ndarray:
     """Probability of all beginnings of each run in each language, over all segmentations."""
@@ -98,22 +118,57 @@ def forward(arcs: Iterator[tuple[int, int, np.ndarray]], n: int, length: int, pr
     return sums
 
 
-def by_length(words: list[str]) -> dict[int, tuple[list[int], list[str]]]:
-    """Runs of letters with the number of their word; very long words are cut into several."""
+def log_sum(ending: np.ndarray, prob: np.ndarray) -> np.ndarray:
+    """Log probability of one run of any length in each language, over all segmentations.
+
+    Sums are kept relative to the latest one, so they can't vanish.
+    """
+    recent = np.zeros((ending.shape[1], prob.shape[1]))
+    recent[0] = 1
+    totals = np.empty((len(ending), prob.shape[1]))
+    for total, piece in zip(totals, ending):
+        np.sum(prob[piece] * recent, axis=0, out=total)
+        recent[1:] = recent[:-1] / total
+        recent[0] = 1
+    return np.log(totals).sum(0)
+
+
+def by_length(pieces: Pieces, words: list[str]) -> dict[int, tuple[list[int], list[str]]]:
+    """Runs of letters by length, with the number of their word. Long words are parted where no piece reaches across."""
     found: dict[int, tuple[list[int], list[str]]] = defaultdict(lambda: ([], []))
     for k, word in enumerate(words):
-        for start in range(0, len(word), LONGEST_RUN):
-            run = word[start : start + LONGEST_RUN]
+        for run in filter(None, [word] if len(word) <= LONGEST_RUN else pieces.parts(word)):
             found[len(run)][0].append(k)
             found[len(run)][1].append(run)
     return found
 
 
+def log_probabilities(pieces: Pieces, words: list[str], prob: np.ndarray) -> np.ndarray:
+    """Log probability of each word in each language, over all segmentations."""
+    out = np.zeros((len(words), prob.shape[1]))
+    for length, (word, runs) in by_length(pieces, words).items():
+        codes = pieces.codes(runs)
+        if length > LONGEST_RUN:
+            found = np.array([log_sum(pieces.ending(c), prob) for c in codes])
+        else:
+            found = np.log(forward(pieces.arcs(codes), len(runs), length, prob)[length])
+        np.add.at(out, np.array(word), found)
+    return out
+
+
 def learn_language(pieces: Pieces, counts: dict[str, int]) -> np.ndarray:
-    """Piece probabilities of a language from its words, by expectation maximisation."""
-    words = list(counts)
-    n_of = np.array([counts[w] for w in words], float)
-    groups = [(n_of[k], pieces.codes(runs)) for k, runs in by_length(words).values()]
+    """Piece probabilities of a language from its words, by expectation maximisation.
+
+    To learn from, runs that stay long are cut every ``LONGEST_RUN`` letters.
+    """
+    runs: Counter = Counter()
+    for word, n in counts.items():
+        for part in [word] if len(word) <= LONGEST_RUN else pieces.parts(word):
+            for start in range(0, len(part), LONGEST_RUN):
+                runs[part[start : start + LONGEST_RUN]] += n
+    words = list(runs)
+    n_of = np.array([runs[w] for w in words], float)
+    groups = [(n_of[k], pieces.codes(same)) for k, same in by_length(pieces, words).values()]
     prob = np.full((pieces.size, 1), 1 / pieces.size)
     prob[0], prob[1] = 0, UNKNOWN
     for _ in range(ROUNDS):
@@ -170,17 +225,11 @@ def identify(docs: DataFrame, pieces: Pieces, languages: list[str], prob: np.nda
     everything if no language was learned. Equal scores go to the first
     language by name. Columns other than doc_id and text are not read.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def logs(words: list[str]) -> np.ndarray:
             plain = [letters_of(w) for w in words]
-            out = np.zeros((len(words), len(languages) + 1))
-            out[:, -1] = [len(w) for w in plain]
-            for length, (word, runs) in by_length(plain).items():
-                codes = pieces.codes(runs)
-                whole = forward(pieces.arcs(codes), len(runs), length, prob)[length]
-                np.add.at(out[:, :-1], np.array(word), np.log(whole))
-            return out
+            return np.column_stack([log_probabilities(pieces, plain, prob), [len(w) for w in plain]])
 
         table = WordSums(logs, len(languages) + 1)
         for batch in batches:
