@@ -3,8 +3,8 @@
 Folding lower-cases a text, maps look-alike letters and digits to the letters
 they stand for, and leaves single spaces between words. The lexicon holds words
 and beginnings of words, weighted by how much more often toxic documents have
-them. An automaton finds all entries at once; a longer exception, such as a
-harmless word with the same beginning, cancels a match.
+them. An automaton finds all entries at once. Exceptions cancel the matches inside
+them: harmless words with the same beginning, and phrases in which a word is harmless.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ TRAINING_ROWS = 10_000
 STEM_LENGTHS = range(4, 11)
 #: Least number of toxic documents with an entry, and least weight.
 LEAST_TOXIC, LEAST_WEIGHT = 6, 3.0
+#: Least number of clean documents with an exception.
+LEAST_CLEAN = 3
 #: Cyrillic and Greek letters that look like Latin ones, then digits and signs used for letters.
 LOOKALIKES = dict(zip("авеікмнорстухѕјԁɡαβεικνορτυχ013457@", "abeikmhopctyxsjdgabeikvoptuxoieasta", strict=True))
 FOLD = {i: " " for i in range(128) if not chr(i).isalpha()} | {ord(a): b for a, b in LOOKALIKES.items()}
@@ -60,20 +62,38 @@ class Lexicon:
         return found
 
 
-def matches(automaton: ahocorasick.Automaton, folded: str) -> dict[int, tuple[int, float]]:
-    """Length and weight of the match that counts at each start: an exception, or else the heaviest."""
-    best: dict[int, tuple[int, float]] = {}
+def matches(automaton: ahocorasick.Automaton, folded: str) -> dict[int, float]:
+    """Weight of the heaviest match at each start, without those inside an exception."""
+    best: dict[int, float] = {}
+    excepted = []
     if len(automaton):
         for end, (length, weight) in automaton.iter(folded):
-            old = best.get(start := end - length + 1)
-            if old is None or weight == 0 or old[1] and weight > old[1]:
-                best[start] = (length, weight)
+            start = end - length + 1
+            if weight:
+                best[start] = max(weight, best.get(start, 0.0))
+            else:
+                excepted.append(range(start, end))  # its last space belongs to the next word
+    for inside in excepted:
+        for start in inside:
+            best.pop(start, None)
     return best
 
 
+def phrases_at(folded: str, start: int) -> list[str]:
+    """The word at a match, alone, with the word before it and with the one after it."""
+    end = folded.index(" ", start + 1)
+    before, after = folded.rfind(" ", 0, start), folded.find(" ", end + 1)
+    found = [folded[start : end + 1]]
+    if before >= 0:
+        found.append(folded[before : end + 1])
+    if after >= 0:
+        found.append(folded[start : after + 1])
+    return found
+
+
 def density(automaton: ahocorasick.Automaton, folded: str) -> float:
     """Weight of all matches over the root of the number of words."""
-    return sum(w for _, w in matches(automaton, folded).values()) / math.sqrt(max(folded.count(" ") - 1, 1))
+    return sum(matches(automaton, folded).values()) / math.sqrt(max(folded.count(" ") - 1, 1))
 
 
 def _counted(sample: DataFrame, wanted: set[str] | None) -> Counter:
@@ -112,25 +132,32 @@ def learn(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> Lex
     }
     # An entry adds nothing to a beginning that weighs about as much.
     kept = {e: w for e, w in weights.items() if not any(weights.get(e[:n], 0) > w - 0.5 for n in range(5, len(e)))}
-    return _scaled(sample, kept)
+    return _scaled(sample, kept, n_toxic / n_clean)
 
 
-def _scaled(sample: DataFrame, weights: dict[str, float]) -> Lexicon:
-    """Add exceptions, and fit how densities become probabilities."""
+def _scaled(sample: DataFrame, weights: dict[str, float], toxic_per_clean: float) -> Lexicon:
+    """Add exceptions, and fit how densities become probabilities.
+
+    An exception is more common among clean documents than among toxic ones.
+    """
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = Lexicon(weights).automaton()
         for batch in batches:
             for part, texts in text_slices(batch):
                 folded = [fold(t) for t in texts]
-                words = [sorted({f[s : f.index(" ", s + 1) + 1] for s in matches(automaton, f)}) for f in folded]
+                phrases = [sorted({p for s in matches(automaton, f) for p in phrases_at(f, s)}) for f in folded]
                 yield pa.RecordBatch.from_pydict(
-                    {"label": part.column("label"), "density": [density(automaton, f) for f in folded], "words": pa.array(words, pa.list_(pa.string()))}
+                    {"label": part.column("label"), "density": [density(automaton, f) for f in folded], "phrases": pa.array(phrases, pa.list_(pa.string()))}
                 )
 
-    rows = sample.mapInArrow(hits, "label int, density double, words array<string>").collect()
-    by_label = [Counter(w for r in rows if r["label"] == label for w in r["words"]) for label in (0, 1)]
-    exceptions = {w for w, n in by_label[0].items() if n >= 3 and n > by_label[1][w]}
+    found = written(sample.mapInArrow(hits, "label int, density double, phrases array<string>"), "toxicity-hits")
+    counts = found.select("label", F.explode("phrases").alias("phrase")).groupBy("phrase").agg(
+        F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic")
+    )
+    harmless = counts.where((F.col("clean") >= LEAST_CLEAN) & (F.col("clean") * toxic_per_clean > F.col("toxic")))
+    exceptions = {r["phrase"] for r in harmless.select("phrase").collect()}
+    rows = found.select("label", "density").collect()
     x, y = np.array([r["density"] for r in rows]), np.array([r["label"] for r in rows])
     slope, bias = 1.0, -2.0
     for _ in range(2000):
