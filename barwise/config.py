@@ -47,6 +47,9 @@ RECENT_SIGNALS_K = 100
 # Rows after an RSI crossover over which its outcome is measured.
 OUTCOME_ROWS = 20
 
+# Averages closer than this share of the larger one count as equal.
+EQUAL_WITHIN = 1e-9
+
 # When the monthly report was last published (UTC).
 REPORT_PUBLISHED = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 

@@ -9,13 +9,13 @@ unrounded values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.config import OUTCOME_ROWS, OVERBOUGHT, OVERSOLD, WORST_DRAWDOWNS_K
+from barwise.config import EQUAL_WITHIN, OUTCOME_ROWS, OVERBOUGHT, OVERSOLD, WORST_DRAWDOWNS_K
 from barwise.functions.numeric import round_half_away, safe_div
 from barwise.functions.ranking import global_rank
-from barwise.functions.windows import running, trailing
+from barwise.functions.windows import running, series_window, trailing
 
 ZONES = [OVERBOUGHT, OVERSOLD]
 
@@ -169,6 +169,50 @@ def rsi_crossover_outcomes(loaded: DataFrame, rows_ahead: int = OUTCOME_ROWS) ->
     )
 
 
+def sma_trend_backtest(named_ti: DataFrame) -> DataFrame:
+    """What an index returned while its short average stood above its long one, and throughout.
+
+    A day counts as in when the loaded row before it had the short average above the
+    long one, so the decision uses nothing that was unknown in the morning. The
+    first row of an index is no day. A missing return, or one of -1 or less, which
+    comes from a faulty close, counts as 0. Returns one row per index: days,
+    days_in, entries, and for both ways the total return and the deepest drawdown in
+    percent. There are no costs.
+    """
+    w = series_window()
+    short, long = F.col("sma_20"), F.col("sma_50")
+    above = F.coalesce(short - long > EQUAL_WITHIN * F.greatest(F.abs(short), F.abs(long)), F.lit(False))
+    growth = 1 + F.when(F.col("daily_return") > -1, F.col("daily_return")).otherwise(0.0)
+    days = named_ti.select("index_name", "date", F.lag(above).over(w).alias("held"), growth.alias("growth"))
+    days = days.where("held is not null")
+    values = days.select(
+        "index_name",
+        "date",
+        "held",
+        (F.col("held") & ~F.lag("held", 1, False).over(w)).alias("entry"),
+        F.product(F.when(F.col("held"), F.col("growth")).otherwise(1.0)).over(running(w)).alias("trend"),
+        F.product("growth").over(running(w)).alias("hold"),
+    )
+
+    def fall(value: str) -> Column:
+        peak = F.greatest(F.lit(1.0), F.max(value).over(running(w)))
+        return ((F.col(value) - peak) / peak * 100).alias(f"{value}_fall")
+
+    return (
+        values.select("*", fall("trend"), fall("hold"))
+        .groupBy("index_name")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.count_if("held").alias("days_in"),
+            F.count_if("entry").alias("entries"),
+            (F.max_by("trend", "date") - 1).alias("trend_return"),
+            (F.max_by("hold", "date") - 1).alias("hold_return"),
+            F.min("trend_fall").alias("trend_drawdown_pct"),
+            F.min("hold_fall").alias("hold_drawdown_pct"),
+        )
+    )
+
+
 def rsi_signal_counts(named_ti: DataFrame) -> DataFrame:
     """Overbought and oversold days per index and calendar year."""
     return (
@@ -264,3 +308,23 @@ JOIN (SELECT index_name, avg(outcome) AS usual_outcome FROM steps GROUP BY 1) u
 WHERE s.rsi_signal IN ('Overbought', 'Oversold') AND s.n > 1 AND s.earlier IS DISTINCT FROM s.rsi_signal
 GROUP BY 1, 2
 """
+
+SMA_TREND_BACKTEST_SQL = """
+WITH steps AS (
+  SELECT index_name, date, row_number() OVER w AS n,
+    coalesce(lag(sma_20 - sma_50 > 1e-9 * greatest(abs(sma_20), abs(sma_50))) OVER w, false) AS held,
+    CASE WHEN daily_return > -1 THEN 1 + daily_return ELSE 1 END AS growth
+  FROM named_ti WINDOW w AS (PARTITION BY index_name ORDER BY date)
+), grown AS (
+  SELECT *, held AND NOT coalesce(lag(held) OVER w, false) AS entry,
+    product(CASE WHEN held THEN growth ELSE 1 END) OVER w AS trend, product(growth) OVER w AS hold
+  FROM steps WHERE n > 1 WINDOW w AS (PARTITION BY index_name ORDER BY date)
+), peaks AS (
+  SELECT *, greatest(1, max(trend) OVER w) AS trend_peak, greatest(1, max(hold) OVER w) AS hold_peak
+  FROM grown WINDOW w AS (PARTITION BY index_name ORDER BY date)
+)
+SELECT index_name, count(*) AS days, count(*) FILTER (held) AS days_in, count(*) FILTER (entry) AS entries,
+  arg_max(trend, date) - 1 AS trend_return, arg_max(hold, date) - 1 AS hold_return,
+  min(100 * (trend / trend_peak - 1)) AS trend_drawdown_pct, min(100 * (hold / hold_peak - 1)) AS hold_drawdown_pct
+FROM peaks GROUP BY 1
+"""

@@ -14,6 +14,23 @@ from barwise.config import PRICE_COLUMNS
 from barwise.functions.windows import running, series_window
 
 
+def broken_rules(bars: DataFrame) -> DataFrame:
+    """Add ``broken``, the names of the rules that each bar breaks; empty for a bar that can be true.
+
+    price: a price is 0 or less. high: the high is below another price. low: the
+    low is above the open or the close. volume: it is negative. A missing value
+    breaks no rule.
+    """
+    rules = {
+        "price": F.least(*PRICE_COLUMNS) <= 0,
+        "high": F.col("high") < F.greatest("open", "low", "close"),
+        "low": F.col("low") > F.least("open", "close"),
+        "volume": F.col("volume") < 0,
+    }
+    names = [F.when(broken, F.lit(rule)) for rule, broken in rules.items()]
+    return bars.withColumn("broken", F.array_compact(F.array(*names)))
+
+
 def drop_empty_bars(bars: DataFrame) -> DataFrame:
     """Remove bars whose four prices are all NULL, whatever their volume."""
     return bars.dropna(how="all", subset=list(PRICE_COLUMNS))
@@ -62,6 +79,16 @@ def clean_bars(bars: DataFrame, key: str = "index_name") -> DataFrame:
 
 # Reference SQL (DuckDB dialect); each reads the view ``ingest_bars``.
 
+QUARANTINE_BAD_BARS_SQL = """
+SELECT index_name, date, rule, open, high, low, close, volume
+FROM ingest_bars, (VALUES ('price'), ('high'), ('low'), ('volume')) rules(rule)
+WHERE CASE rule
+  WHEN 'price' THEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0
+  WHEN 'high' THEN high < open OR high < low OR high < close
+  WHEN 'low' THEN low > open OR low > close
+  ELSE volume < 0 END
+"""
+
 DROP_EMPTY_BARS_SQL = """
 SELECT * FROM ingest_bars
 WHERE NOT (open IS NULL AND high IS NULL AND low IS NULL AND close IS NULL)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.config import END_DATE, REVISION_AS_OF, START_DATE
+from barwise.config import END_DATE, PRICE_COLUMNS, REVISION_AS_OF, START_DATE
 from barwise.operators import cleaning, incremental, indicators, refetch
 from barwise.sources import vendor
 from barwise.sources.bar_table import BarTable
@@ -55,6 +55,24 @@ def merge_bar_fetches(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def screened_bars(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Raw bars to go on to cleaning, and those that cannot be true, with the rules they break.
+
+    Both are written in one pass, to a folder each.
+    """
+    judged = cleaning.broken_rules(_raw(spark, root)).withColumn("bad", F.size("broken") > 0)
+    path = run_path(spark, "screened_bars")
+    judged.write.partitionBy("bad").parquet(path)
+    stored = spark.read.schema(judged.schema).parquet(path)
+    return stored.where("not bad").drop("broken", "bad"), stored.where("bad").drop("bad")
+
+
+def quarantine_bad_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bars that cannot be true, one row for each rule that they break."""
+    _, bad = screened_bars(spark, root)
+    return bad.select("index_name", "date", F.explode("broken").alias("rule"), *PRICE_COLUMNS, "volume")
+
+
 def drop_empty_bars(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.drop_empty_bars(_raw(spark, root))
 

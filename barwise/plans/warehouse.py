@@ -221,6 +221,10 @@ def rsi_crossover_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return analytics.rsi_crossover_outcomes(_star(spark, root).loaded())
 
 
+def sma_trend_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sma_trend_backtest(_star(spark, root).named_ti())
+
+
 def report_restatements(spark: SparkSession, root: str, published: dt.datetime = REPORT_PUBLISHED) -> DataFrame:
     """Monthly figures that fetches since ``published`` have changed.
 
