@@ -27,6 +27,8 @@ TABLE_LETTERS = 250
 #: Runs of letters that are worked out together; longer ones are parted or take a pass of their own.
 LONGEST_RUN = 20
 DOCUMENTS_PER_LANGUAGE, ROUNDS = 400, 3
+#: Tasks that the search for the documents to learn a language from is shared among.
+SAMPLE_PARTS = 32
 #: Expected count that every piece has beforehand, and the probability of an unknown letter.
 PRIOR_COUNT, UNKNOWN = 0.05, 1e-7
 UNDETERMINED = "und"
@@ -195,9 +197,13 @@ def learn(docs: DataFrame, pieces: Pieces, per_language: int = DOCUMENTS_PER_LAN
     learned in a task of its own, and only probabilities come to the driver.
     """
     usable = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    first = Window.partitionBy("lang").orderBy("order", "doc_id")
+    # First among the rows of some input partitions, then among what those leave: no task gets a whole language.
+    some, first = (Window.partitionBy("lang", *part).orderBy("order", "doc_id") for part in (["part"], []))
     chosen = (
         usable.select(F.col("doc_id").cast("long"), "lang", F.xxhash64(F.col("doc_id").cast("long")).alias("order"))
+        .withColumn("part", F.spark_partition_id() % SAMPLE_PARTS)
+        .withColumn("place", F.row_number().over(some))
+        .where(F.col("place") <= per_language)
         .withColumn("place", F.row_number().over(first))
         .where(F.col("place") <= per_language)
         .select("doc_id", "lang")
