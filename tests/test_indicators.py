@@ -134,3 +134,10 @@ def test_rsi_thresholds_are_exclusive_and_can_be_chosen(spark):
     label = lambda **limits: [r[0] for r in values.select(indicators.signal_label(F.col("rsi"), **limits)).collect()]
     assert label() == ["Neutral", "Overbought", "Neutral", "Oversold", None]
     assert label(overbought=60.0, oversold=20.0) == ["Overbought", "Overbought", "Neutral", "Neutral", None]
+
+
+def test_indicators_sort_each_series_twice_at_most(spark):
+    bar = ("a", dt.date(2024, 1, 2), 1.0, 1.0, 1.0, 1.0, 1)
+    clean = spark.createDataFrame([bar], "index_name string, date date, open double, high double, low double, close double, volume long")
+    plan = indicators.compute_features(clean)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 2
