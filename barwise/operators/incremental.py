@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.operators import cleaning
@@ -38,19 +38,14 @@ def append_features(
     ``stored`` holds the feature rows up to the cutoff (only ``key, date,
     rsi`` are read); ``clean`` holds the clean bars of all dates.
     """
-    w = series_window(key)
-    history = clean.where(F.col("date") <= F.lit(cutoff))
-    fresh = clean.where(F.col("date") > F.lit(cutoff))
-    indexed = history.withColumn("_i", F.row_number().over(w) - 1)
-    sizes = indexed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    start = F.greatest((F.floor(F.col("_n") / block) - 1) * block, F.lit(0))
-    bounds = sizes.select(
-        key, F.when(start > 0, start - 1).otherwise(F.lit(0)).alias("_offset")
-    )
-    tail = indexed.join(bounds, key).where(F.col("_i") >= F.col("_offset")).drop("_i")
+    # Counts come from windows over the bars at hand: a join would derive the clean bars again for each side.
+    known = F.count(F.when(F.col("date") <= F.lit(cutoff), F.lit(1))).over(Window.partitionBy(key))
+    indexed = clean.withColumn("_i", F.row_number().over(series_window(key)) - 1).withColumn("_n", known)
+    start = (F.floor(F.col("_n") / block) - 1) * block
+    offset = F.when(start > 0, start - 1).otherwise(F.lit(0))
+    tail = indexed.withColumn("_offset", offset).where(F.col("_i") >= F.col("_offset")).drop("_i", "_n")
     seeds = stored.groupBy(key).agg((F.max_by("rsi", "date") / 100.0).alias("_seed"))
-    fresh_rows = fresh.join(bounds, key, "left").fillna(0, subset=["_offset"])
-    rows = tail.unionByName(fresh_rows).join(seeds, key, "left")
+    rows = tail.join(seeds, key, "left")
     frame = indicator_frame(rows, key, block=block, row_offset="_offset", ratio_seed="_seed")
     cols = [key if c == "index_name" else c for c in FEATURE_COLUMNS]
     return trim_warmup(frame.where(F.col("date") > F.lit(cutoff))).select(*cols)
