@@ -29,7 +29,8 @@ class FeatureStore:
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64("index_name"), F.lit(self.buckets)).cast("int")
-        return rows.select(*FEATURE_COLUMNS, F.year("date").alias("year"), bucket.alias("bucket"))
+        columns = [F.col(c).cast(FEATURES[c].dataType).alias(c) for c in FEATURE_COLUMNS]
+        return rows.select(*columns, F.year("date").alias("year"), bucket.alias("bucket"))
 
     def _stored(self) -> DataFrame:
         schema = f"{FEATURES.toDDL()}, year int, bucket int"
@@ -46,12 +47,18 @@ class FeatureStore:
 
         ``since`` has one row per series that changes: index_name and first_date.
         Its stored rows from that date on go, also where ``rows`` has nothing in
-        their place; ``rows`` must hold no others. Doing this again with the same
-        arguments changes nothing, so a run that was stopped half-way can be
-        repeated.
+        their place; ``rows`` must hold no others. A store that exists reads them
+        more than once, so give it rows that are stored elsewhere. Doing this
+        again with the same arguments changes nothing, so a run that was stopped
+        half-way can be repeated.
         """
         new = self._placed(rows)
-        marked = self._stored().join(since.select("index_name", "first_date"), "index_name", "left")
+        if not path_exists(self.spark, self.path):
+            self._overwrite(new)
+            return
+        # With a known size, a short list of series is broadcast and the store is not shuffled to meet it.
+        since = materialize(since.select("index_name", "first_date"), run_path(self.spark, "feature_changes", "series"))
+        marked = self._stored().join(since, "index_name", "left")
         old = F.coalesce(F.col("date") >= F.col("first_date"), F.lit(False))
         # At most one row for each partition of the store.
         touched = new.select(*PARTITION).unionByName(marked.where(old).select(*PARTITION)).distinct()
@@ -59,8 +66,10 @@ class FeatureStore:
         kept = marked.where(~old).drop("first_date").join(touched, PARTITION, "left_semi")
         # An overwrite leaves partitions alone that get no row, so each gets one without a series.
         holders = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in FEATURES], *PARTITION)
-        content = kept.select(new.columns).unionByName(new).unionByName(holders)
-        content = materialize(content, run_path(self.spark, "feature_changes", "rows"))
+        self._overwrite(kept.select(new.columns).unionByName(new).unionByName(holders))
+
+    def _overwrite(self, content: DataFrame) -> None:
+        """Make ``content`` all that its partitions hold. It may read the store: files change places after all is written."""
         (
             content.repartition(*PARTITION)
             .sortWithinPartitions(*PARTITION, "index_name", "date")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barwise.operators import cleaning, indicators
 from barwise.plans.bars import append_new_dates, backfill_revisions
-from barwise.schemas import FEATURE_COLUMNS
+from barwise.schemas import FEATURE_COLUMNS, FEATURES
 from barwise.sources import vendor
 from barwise.sources.feature_store import FeatureStore
 from barwise.sources.tables import Inputs
@@ -70,3 +70,20 @@ def test_replace_touches_only_its_partitions(spark, tmp_path):
     assert found == {("a", "2020-05-01", 1.0), ("a", "2021-06-01", 9.0), ("b", "2021-05-01", 4.0)}
     kept = {f for f, t in files(store.path).items() if before.get(f) == t}
     assert len(kept) == 2
+
+
+def test_first_rows_are_derived_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    names = spark.range(100).select(F.concat(F.lit("s"), "id").alias("index_name"))
+    rows = names.select(
+        *[(F.lit("2020-05-01") if f.name == "date" else F.col("index_name") if f.name == "index_name" else F.lit(None)).cast(f.dataType).alias(f.name) for f in FEATURES]
+    ).mapInArrow(counted, FEATURES)
+    store = FeatureStore(spark, f"{tmp_path}/store")
+    store.replace(rows, rows.groupBy("index_name").agg(F.min("date").alias("first_date")))
+    assert (store.read().count(), seen.value) == (100, 100)
