@@ -25,6 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from barwise.llm.components import components
 from barwise.llm.scratch import written
@@ -42,6 +43,8 @@ LIKELY = 0.58
 #: Documents that one task compares with each other at a time.
 BLOCK = 500
 SHINGLES_AT_ONCE = 4096
+#: Components of a cluster that first look for each other in all of its blocks.
+FIRST_ASKING = 8
 #: Size of the map of ids that is sent to all tasks.
 MAP_WORDS = 1 << 20
 
@@ -215,16 +218,21 @@ def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _true_links(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Links within each block; asking documents are compared with the block's own, not with each other."""
+    """Links within each block; asking documents are compared with the block's own, not with each other.
+
+    The block's own are connected already, by label. An asking document is linked with the labels
+    it finds, so that its links don't grow in number with the documents it is similar to.
+    """
     shingler = Shingler(width)
     found: list[tuple[int, int]] = []
     for block in _grouped(batches, "block"):
         ids, asks = block.column("doc_id").to_numpy(), np.array(block.column("asks").to_pylist())
         table = SetTable(shingler.sets(block.column("text").to_pylist()))
         if asks.any():
-            own = np.flatnonzero(~asks)
+            own, labels = np.flatnonzero(~asks), block.column("label").to_numpy()
             for i in np.flatnonzero(asks).tolist():
-                found += [(ids[i], ids[j]) for j in own[table.linked(i, own)].tolist()]
+                near = np.unique(labels[own[table.linked(i, own)]])
+                found += [(ids[i], label) for label in near[near != labels[i]].tolist()]
         else:
             found += [(ids[i], ids[j]) for i, j in reach(len(ids), table.linked)]
         if len(found) > 10_000:
@@ -267,18 +275,20 @@ def _candidate_links(sets: DataFrame) -> DataFrame:
     different = shared.where("n > 1").groupBy("n", "first", "x", "y").agg(F.min("band").alias("band"))
     members = written(buckets.join(different.select("band", "n", "first"), "band"), "buckets", ids_only=True)
     # A bucket too large for one task stays together unseen: the search on full sets parts it again.
-    large = members.where(F.col("n") > BLOCK).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    large = members.where(F.col("n") > BLOCK).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     small = members.where(F.col("n") <= BLOCK).join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
     small = small.select("band", "doc_id", "n_shingles", "sketch").repartition("band").sortWithinPartitions("band", "doc_id")
-    links = small.mapInArrow(_likely_links, "a long, b long")
-    return links.unionByName(large)
+    links = small.mapInArrow(_likely_links, "a long, b long").unionByName(large)
+    # A document has one link in each band at most. It keeps the least, and the others' ends are linked with that.
+    ends = links.groupBy("b").agg(F.collect_set("a").alias("ends"))
+    return ends.select(F.array_min("ends").alias("a"), F.explode(F.array_append("ends", F.col("b"))).alias("b"))
 
 
 def _links_between_blocks(texts: DataFrame, placed: DataFrame, links: DataFrame, width: int) -> DataFrame:
     """The remaining links of clusters that were searched in several blocks.
 
-    First a few documents of each component found so far ask all blocks of
-    their cluster, which joins the large components. Then every document
+    First a few documents of the largest components found so far ask all blocks
+    of their cluster, which joins what is similar to them. Then every document
     outside the largest component of its cluster asks all blocks. A link
     between two components has an end outside the largest, so none is missed.
     """
@@ -295,14 +305,17 @@ def _links_between_blocks(texts: DataFrame, placed: DataFrame, links: DataFrame,
             largest = sizes.groupBy("cluster").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
             asking = named.join(largest, "cluster").where("label <> largest")
         else:
-            asking = named.join(sizes.where("n > 1"), ["cluster", "label"]).where("doc_id in (d1, d2)")
+            order = Window.partitionBy("cluster").orderBy(F.desc("n"), "label")
+            first = sizes.where("n > 1").withColumn("place", F.row_number().over(order)).where(F.col("place") <= FIRST_ASKING)
+            asking = named.join(first, ["cluster", "label"]).where("doc_id in (d1, d2)")
         asked = asking.select(
             "doc_id",
+            "label",
             "text",
             F.explode(F.expr("transform(sequence(0L, blocks - 1), i -> xxhash64(cluster, i))")).alias("block"),
             F.lit(True).alias("asks"),
         )
-        members = split.select("doc_id", "text", "block", F.lit(False).alias("asks"))
+        members = named.select("doc_id", "label", "text", "block", F.lit(False).alias("asks"))
         more = _search(members.unionByName(asked), width)
         links = written(links.unionByName(more.where("a <> b")), "links")
     return links
