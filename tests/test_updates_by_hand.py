@@ -75,6 +75,27 @@ def test_restatements_equal_two_reports(spark, data_dir, scale):
     assert want and same_rows(wh_jobs.report_restatements(spark, root).collect(), want, rel=1e-7)
 
 
+def test_restatements_store_no_second_load(spark, tmp_path, monkeypatch):
+    early, late = (dt.datetime(y, 1, 15, tzinfo=dt.timezone.utc) for y in (2023, 2024))
+    days = [d for i in range(120) if (d := dt.date(2022, 3, 1) + dt.timedelta(i)).weekday() < 5]
+    bars = [("T", d, *[100.0 + i % 7] * 4, 10.0, 0.0, 0.0, early) for i, d in enumerate(days)]
+    bars.append(("T", days[-1], *[150.0] * 4, 10.0, 0.0, 0.0, late))
+    names = "ticker string, date date, open double, high double, low double, close double, volume double"
+    tables = {
+        "bar_fetches": (bars, f"{names}, dividends double, stock_splits double, fetched_at timestamp"),
+        "index_tickers": ([("One", "T")], "index_name string, ticker string"),
+        "index_meta": ([("One", "US", "c")], "file_key string, country string, category string"),
+        "index_dim": ([], "index_id long, index_name string, country string, category string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    loads, stored = [], wh_jobs.stored_star
+    monkeypatch.setattr(wh_jobs, "stored_star", lambda *a: loads.append(a) or stored(*a))
+    found = wh_jobs.report_restatements(spark, str(tmp_path)).collect()
+    assert [(r["index_name"], r["month"]) for r in found] == [("One", days[-1].replace(day=1))]
+    assert len(loads) == 1
+
+
 def test_dashboard_of_any_names_and_period(spark, data_dir):
     star = wh_jobs._star(spark, f"{data_dir}/odd")
     loaded = star.loaded().checkpoint()
