@@ -1,7 +1,7 @@
 """The bar table kept current from a stream of vendor fetches.
 
-Each micro-batch is applied to the stored table, which rewrites only the months
-with news. A batch that is replayed after a failure brings no news, so nothing is
+Each micro-batch is applied to the stored table, which writes in proportion to the
+news. A batch that is replayed after a failure brings no news, so nothing is
 applied twice. The stream's own checkpoint records its progress.
 """
 

@@ -49,6 +49,24 @@ def test_only_periods_with_news_are_rewritten(spark, tmp_path):
     assert sorted(r["close"] for r in table.read().collect()) == [1.0, 2.0, 3.0]
 
 
+def test_news_is_merged_once_there_is_as_much_of_it_as_of_bars(spark, tmp_path):
+    table = BarTable(spark, str(tmp_path / "table"))
+
+    def apply(*specs):
+        table.upsert(spark.createDataFrame(_rows(*specs), BAR_FETCHES))
+        files = {p.name for p in (tmp_path / "table" / "rows").glob("period=*/*.parquet")}
+        return files, sorted((r["date"] - D).days * 100 + r["close"] for r in table.read().collect())
+
+    first, _ = apply((0, 1.0, 5), (1, 2.0, 5), (2, 3.0, 5))
+    files, closes = apply((1, 7.0, 6))
+    assert files == first and closes == [1.0, 107.0, 203.0]
+    files, closes = apply((1, 6.0, 5), (2, 8.0, 6))  # the first is older than the news
+    assert files == first and closes == [1.0, 107.0, 208.0]
+    files, closes = apply((3, 9.0, 6))
+    assert not files & first and closes == [1.0, 107.0, 208.0, 309.0]
+    assert table.aside.read().isEmpty()
+
+
 def test_unfinished_change_is_finished(spark, tmp_path, monkeypatch):
     table = BarTable(spark, str(tmp_path / "table"))
     table.upsert(spark.createDataFrame(_rows((0, 1.0, 5)), BAR_FETCHES))
