@@ -40,7 +40,8 @@ class BarTable:
         """The table as it stands."""
         if self.aside.read().isEmpty():
             return self.stored.read().select(*BAR_COLUMNS)
-        return vendor.merge_bar_fetches(self.versions())
+        # By ticker, bars stay in the order in which they are stored and take far less to shuffle.
+        return vendor.merge_bar_fetches(self.versions().repartition("ticker"))
 
     def upsert(self, fetches: DataFrame) -> None:
         """Apply ``fetches``. Periods in which none of them is news are not rewritten."""

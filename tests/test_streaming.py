@@ -122,3 +122,22 @@ def test_alert_stream_retracts_and_adds_after_revisions(spark, tmp_path):
     assert got == want
     assert before - {d for _, d, _, _ in got}  # some alerts were retracted
     assert any(s == "Oversold" for *_, s in got)  # and new ones appeared
+
+
+def test_alerts_follow_a_revision_that_leaves_the_merged_bars_alone(spark, tmp_path):
+    from barwise.streaming.rsi_alerts import AlertTable
+
+    table = AlertTable(spark, str(tmp_path / "alerts"))
+    tickers = spark.createDataFrame([("Test Index", "^A")], "index_name string, ticker string")
+    meta = spark.createDataFrame([("Test_Index", "US", None)], "file_key string, country string, category string")
+
+    def apply(*specs):
+        table.apply(spark.createDataFrame(_rows(*specs), BAR_FETCHES), tickers, meta)
+        files = {p.name for p in (tmp_path / "alerts" / "bars" / "rows").glob("period=*/*.parquet")}
+        return files, {(r["date"], r["rsi_signal"]) for r in table.read().collect()}
+
+    last = D + dt.timedelta(days=119)  # a Friday
+    first, alerts = apply(*[(i, 100.0 + i, 1) for i in range(120)])
+    assert (last, "Overbought") in alerts
+    files, alerts = apply(*[(i, 300.0 - 2 * i, 2) for i in range(90, 120)])
+    assert files == first and (last, "Oversold") in alerts and (last, "Overbought") not in alerts
