@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.numeric import round_half_away
 from barwise.operators.correlation import pair_correlation
+from barwise.schemas import BAR_FETCHES
 from barwise.sources import raw_folder
 from barwise.sources.storage import files_key, materialize, run_path, shared_root
 
@@ -68,3 +69,21 @@ def test_file_names_are_read_as_written(spark, tmp_path):
         (tmp_path / name).write_text("date\n", encoding="utf-8")
     paths = raw_folder.read_landed_lines(spark, str(tmp_path)).select(F.substring_index("path", "/", -1)).distinct()
     assert {r[0] for r in paths.collect()} == {"Zürich 20.csv", "100%_A+B.csv"}
+
+
+def test_facts_join_a_stored_table_of_ids(spark, tmp_path):
+    from barwise.plans.star import stored_star
+    from barwise.sources.tables import Inputs
+
+    days = [dt.date(2023, 1, 2) + dt.timedelta(i) for i in range(90)]
+    fetched = dt.datetime(2024, 1, 1)
+    rows = [("^A", d, 9.0 + d.day, 9.0, 9.0, 9.0 + d.day, 1.0, 0.0, 0.0, fetched) for d in days]
+    inputs = Inputs(
+        fetches=spark.createDataFrame(rows, BAR_FETCHES),
+        tickers=spark.createDataFrame([("A B", "^A")], "index_name string, ticker string"),
+        meta=spark.createDataFrame([("A_B", "US", None)], "file_key string, country string, category string"),
+        dim=spark.createDataFrame([], "index_id long, index_name string, country string, category string"),
+    )
+    star = stored_star(spark, inputs, str(tmp_path / "star"))
+    assert any("/series_ids/" in f for f in star.ohlcv.inputFiles())
+    assert {r["index_id"] for r in star.ohlcv.collect()} == {1}
